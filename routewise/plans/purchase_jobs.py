@@ -149,12 +149,11 @@ def hot_amounts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     by_amount = p.groupBy("amount").agg(F.count("*").alias("purchases"),
                                         F.sum("attempt_count").alias("attempts"),
                                         F.avg("success").alias("success_rate"))
-    total = p.agg(F.count("*").alias("_total"))
+    total = p.agg(F.count("*")).scalar()
     top = by_amount.orderBy(F.desc("purchases"), "amount").limit(k)
-    return (top.crossJoin(total)
-            .select(F.row_number().over(Window.orderBy(F.desc("purchases"), "amount")).cast("int").alias("rank"),
-                    "amount", "purchases", "attempts", "success_rate",
-                    (F.col("purchases") / F.col("_total")).alias("share")))
+    return top.select(F.row_number().over(Window.orderBy(F.desc("purchases"), "amount")).cast("int").alias("rank"),
+                      "amount", "purchases", "attempts", "success_rate",
+                      (F.col("purchases") / total).alias("share"))
 
 
 HOT_AMOUNTS_SQL = "WITH " + PURCHASES + """,
@@ -176,8 +175,7 @@ def cross_minute_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     a = P.purchase_attempts(tables.attempts(spark, data_dir))
     p = a.groupBy(*P.KEY).agg(F.min("tmsp").alias("t_first"), F.max("tmsp").alias("t_last"),
                               F.sum("success").alias("successes"))
-    merged = ((F.unix_micros(F.col("t_last").cast("timestamp")) - F.unix_micros(F.col("t_first").cast("timestamp")))
-              > F.lit(45_000_000)) | (F.col("successes") >= 2)
+    merged = (F.timestamp_diff("MICROSECOND", "t_first", "t_last") > F.lit(45_000_000)) | (F.col("successes") >= 2)
     later = p.select(F.col("country").alias("_c"), F.col("amount").alias("_a"),
                      F.col("minute").alias("_m"), F.col("t_first").alias("_t_first"))
     pairs = (p.join(later, (p["country"] == later["_c"]) & (p["amount"] == later["_a"])
