@@ -27,3 +27,23 @@ def collect_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, what: str =
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; it cannot be used as a parameter table")
     return rows
+
+
+TOP_K_LIMIT = 100_000
+
+
+def row_at(df: DataFrame, order_col: str, position: int) -> DataFrame:
+    """The row at a 0-based position in ``order_col`` order (empty if past the end).
+
+    Small positions use a top-k (each task keeps at most position + 1
+    rows).  Large positions sort with range partitioning, count rows per
+    partition (one number per partition reaches the driver) and read only
+    the partition that holds the position.
+    """
+    if position < 0:
+        raise ValueError("position must be >= 0")
+    if position < TOP_K_LIMIT:
+        return df.orderBy(order_col).offset(position).limit(1)
+    ordered = df.orderBy(order_col)
+    indexed = ordered.rdd.zipWithIndex().filter(lambda pair: pair[1] == position).map(lambda pair: pair[0])
+    return df.sparkSession.createDataFrame(indexed, ordered.schema)

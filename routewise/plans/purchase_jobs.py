@@ -116,9 +116,8 @@ def row_at_position(spark: SparkSession, data_dir: str, grain: str = "purchase",
         rows = first_deliveries(raw).select("row_id", F.col("row_id").alias("_order"))
     else:
         raise ValueError("grain must be 'attempt' or 'purchase'")
-    # Only the first pos + 1 rows are kept by the top-k, whatever the input size.
-    return (rows.orderBy("_order").offset(pos).limit(1)
-            .select("row_id", F.lit(pos).cast("int").alias("position")))
+    from routewise.operators.dims import row_at
+    return row_at(rows, "_order", pos).select("row_id", F.lit(pos).cast("int").alias("position"))
 
 
 ROW_AT_POSITION_SQL = "WITH " + PURCHASES + """

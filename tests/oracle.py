@@ -22,6 +22,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -30,8 +32,6 @@ def _norm(v, digits):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     return v
 
 
