@@ -13,6 +13,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,3 +62,62 @@ def write_version(df: DataFrame, base: str, fmt: str = "parquet", **options) ->
         writer = writer.option(k, v)
     writer.save(path)
     return path
+
+
+# --- step-committed tables -----------------------------------------------------
+#
+# A table written in steps keyed by an integer (a delivery batch or a stream
+# epoch).  A run writes one or more steps into ``<base>/run=<stamp>/<key>=<n>``
+# and then a manifest of the steps it holds into
+# ``<base>/_manifests/run=<stamp>``.  A run counts only once its manifest is
+# committed, so a run that stopped half-way is ignored and its steps are
+# written again by the next run.  A committed step is never written twice
+# (a rerun or replay changes nothing), and nothing is ever deleted.
+
+def _committed_runs(spark: SparkSession, base: str) -> list[str]:
+    man = f"{base.rstrip('/')}/_manifests"
+    return [f"{man}/{n}" for n in list_children(spark, man)
+            if n.startswith("run=") and exists(spark, f"{man}/{n}/_SUCCESS")]
+
+
+def committed_steps(spark: SparkSession, base: str) -> dict[int, str]:
+    """Committed step -> folder of the run that holds it."""
+    runs = _committed_runs(spark, base)
+    if not runs:
+        return {}
+    out: dict[int, str] = {}
+    for r in spark.read.parquet(*runs).select("step", "run").collect():
+        out.setdefault(int(r["step"]), r["run"])
+    return out
+
+
+def write_steps(df: DataFrame, base: str, key: str, steps: list[int],
+                committed: dict[int, str] | None = None) -> list[int]:
+    """Write the rows of the not yet committed ``steps`` (``df`` carries the
+    step in column ``key``) as one run; returns the steps written."""
+    spark = df.sparkSession
+    done = committed if committed is not None else committed_steps(spark, base)
+    pending = sorted({int(s) for s in steps} - set(done))
+    if not pending:
+        return []
+    stamp = new_version_name().split("=", 1)[1]
+    run = f"{base.rstrip('/')}/run={stamp}"
+    df.where(F.col(key).isin(pending)).write.mode("errorifexists").partitionBy(key).parquet(run)
+    manifest = spark.createDataFrame([(int(s), run) for s in pending], "step long, run string")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{base.rstrip('/')}/_manifests/run={stamp}")
+    return pending
+
+
+def read_steps(spark: SparkSession, base: str, key: str, schema) -> DataFrame:
+    """All committed steps as one DataFrame with the columns of ``schema``
+    (empty if nothing is committed yet)."""
+    runs = sorted(set(committed_steps(spark, base).values()))
+    cols = [f.name for f in schema.fields]
+    existing = [r for r in runs if list_children(spark, r)]
+    if not existing:
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", base.rstrip("/")).parquet(*existing)
+    for f in schema.fields:
+        if f.name not in df.columns:
+            df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return df.select(*[F.col(c).cast(schema[c].dataType) for c in cols])
