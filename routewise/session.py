@@ -88,3 +88,14 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 def strip_scheme(path: str) -> str:
     """Local path of a ``file:`` URI (other schemes are returned as they are)."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def ship_by_value(module) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions that run inside ``mapInPandas`` are pickled; by default a
+    function of an importable module travels as a reference, which fails on
+    executors where this package is not installed.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
