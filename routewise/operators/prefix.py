@@ -32,7 +32,7 @@ def monotone_bucket(col: str, descending: bool = False, buckets: int = BUCKETS)
 
 
 def running_sums(df: DataFrame, groups: list[str], order_col: str, value_cols: list[str],
-                 descending: bool = False, prefix: str = "cum_") -> DataFrame:
+                 descending: bool = False, prefix: str = "cum_", bucket: F.Column | None = None) -> DataFrame:
     """Add inclusive running sums ``cum_<v>`` of ``value_cols`` per group,
     in ascending (or descending) order of ``order_col``.
 
@@ -40,7 +40,7 @@ def running_sums(df: DataFrame, groups: list[str], order_col: str, value_cols: l
     group-by on the score, so that ties are already merged.
     """
     b = "_bucket"
-    x = df.withColumn(b, monotone_bucket(order_col, descending))
+    x = df.withColumn(b, bucket if bucket is not None else monotone_bucket(order_col, descending))
     totals = x.groupBy(*groups, b).agg(*[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
     wg = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy(b) \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -52,3 +52,18 @@ def running_sums(df: DataFrame, groups: list[str], order_col: str, value_cols: l
     for v in value_cols:
         x = x.withColumn(f"{prefix}{v}", F.col(f"_off_{v}") + F.sum(v).over(wb))
     return x.drop(b, *[f"_off_{v}" for v in value_cols])
+
+
+def id_ranks(df: DataFrame, id_col: str = "row_id", rank_col: str = "rank", buckets: int = BUCKETS) -> DataFrame:
+    """1-based rank of each row by a unique integer id, without a global window.
+
+    Ids are cut into equal-width ranges between the smallest and largest id
+    (two numbers fetched first), which keeps the bucket order monotone.
+    """
+    lo, hi = df.agg(F.min(id_col), F.max(id_col)).first()
+    if lo is None:
+        return df.withColumn(rank_col, F.lit(None).cast("long"))
+    width = max(1, (int(hi) - int(lo)) // buckets + 1)
+    bucket = F.floor((F.col(id_col) - F.lit(int(lo))) / F.lit(width)).cast("long")
+    r = running_sums(df.withColumn("_one", F.lit(1)), [], id_col, ["_one"], bucket=bucket)
+    return r.withColumnRenamed("cum__one", rank_col).drop("_one")
