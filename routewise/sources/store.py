@@ -102,7 +102,12 @@ def write_steps(df: DataFrame, base: str, key: str, steps: list[int],
         return []
     stamp = new_version_name().split("=", 1)[1]
     run = f"{base.rstrip('/')}/run={stamp}"
-    df.where(F.col(key).isin(pending)).write.mode("errorifexists").partitionBy(key).parquet(run)
+    # Rebalance on the step key before the partitioned write: adaptive
+    # execution packs small steps together and splits a large step into
+    # files of the advisory size, so the file count follows the data size
+    # rather than tasks x steps.
+    (df.where(F.col(key).isin(pending)).hint("rebalance", key)
+     .write.mode("errorifexists").partitionBy(key).parquet(run))
     manifest = spark.createDataFrame([(int(s), run) for s in pending], "step long, run string")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{base.rstrip('/')}/_manifests/run={stamp}")
     return pending
