@@ -13,7 +13,11 @@ def fee_charged(success="success", success_fee="success_fee", failure_fee="failu
             .when(s == 0, F.col(failure_fee)))
 
 
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def expected_fee(p, success_fee="success_fee", failure_fee="failure_fee") -> Column:
-    """Fee expected at success probability p."""
-    p = F.col(p) if isinstance(p, str) else p
-    return p * F.col(success_fee) + (F.lit(1.0) - p) * F.col(failure_fee)
+    """Fee expected at success probability p (names or columns)."""
+    p = _col(p)
+    return p * _col(success_fee) + (F.lit(1.0) - p) * _col(failure_fee)

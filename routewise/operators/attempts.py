@@ -7,6 +7,7 @@ first delivered copy: the one with the smallest ``batch_id``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +34,35 @@ def drop_nulls(df: DataFrame, *cols: str) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
-def with_delivery_order(attempts: DataFrame) -> DataFrame:
-    """Number the copies of each row_id in delivery order (1 = first)."""
-    w = Window.partitionBy("row_id").orderBy("batch_id")
-    return attempts.withColumn("delivery", F.row_number().over(w))
+def with_file_order(attempts: DataFrame) -> DataFrame:
+    """Add ``_pos``: the delivery position of each row, ordered by batch,
+    then file, then row within the file.
+
+    The position comes from the Parquet scan's hidden metadata; a frame
+    that is not a plain file scan falls back to the batch and a row id that
+    is unique but not tied to file order.
+    """
+    try:
+        return attempts.withColumn("_pos", F.struct(
+            F.col("batch_id"), F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.row_index").alias("row")))
+    except AnalysisException:
+        return attempts.withColumn("_pos", F.struct(
+            F.col("batch_id"), F.lit("").alias("file"), F.monotonically_increasing_id().alias("row")))
+
+
+def with_repeat_flag(attempts: DataFrame) -> DataFrame:
+    """Add ``repeat``: true for every copy of a row_id after its first.
+
+    The first position per row_id is an aggregation (partial sums before
+    the shuffle, so a row_id sent a billion times is still one small
+    group), joined back on row_id; a hot row_id on the large side of that
+    join is split by adaptive skew-join handling.
+    """
+    x = with_file_order(attempts)
+    firsts = x.groupBy(F.col("row_id").alias("_first_id")).agg(F.min("_pos").alias("_first_pos"))
+    x = x.join(firsts, x["row_id"].eqNullSafe(firsts["_first_id"]))
+    return x.withColumn("repeat", F.col("_pos") != F.col("_first_pos")).drop("_pos", "_first_pos", "_first_id")
 
 
 REASONS = ["null_key", "null_label", "unknown_psp", "repeat"]
@@ -46,42 +72,55 @@ def validation_reasons(attempts: DataFrame, fees: DataFrame) -> DataFrame:
     """Every input row with the first reason that makes it unusable.
 
     Order of checks: null key column, null label, unknown provider (exact
-    match on the fee table), repeat of an earlier delivery.  ``reason`` is
-    null for clean rows.  Values are compared as stored.
+    match on the fee table), repeat of an earlier delivery (smaller batch,
+    or the same batch and earlier in the file).  ``reason`` is null for
+    clean rows.  Values are compared as stored.
     """
     known = fees.select(F.col("psp").alias("_known_psp")).distinct()
     from routewise.operators.dims import broadcast_if_small
     known = broadcast_if_small(known)
-    x = with_delivery_order(attempts)
+    x = with_repeat_flag(attempts)
     x = x.join(known, x["psp"] == known["_known_psp"], "left")
     reason = (F.when(F.col("tmsp").isNull() | F.col("country").isNull() | F.col("amount").isNull(), "null_key")
               .when(F.col("success").isNull(), "null_label")
               .when(F.col("_known_psp").isNull(), "unknown_psp")
-              .when(F.col("delivery") > 1, "repeat"))
-    return x.withColumn("reason", reason).drop("_known_psp", "delivery")
+              .when(F.col("repeat"), "repeat"))
+    return x.withColumn("reason", reason).drop("_known_psp", "repeat")
+
+
+REPLAY_CONTENT = ["tmsp", "country", "amount", "success", "psp", "secured_3d", "card"]
 
 
 def replay_summary(attempts: DataFrame) -> DataFrame:
     """Per batch: rows, repeats and whether every repeat equals its first copy.
 
-    Copies are ordered by batch; a repeat is any copy after the first.  A
-    repeat counts as same-batch when the copy just before it is in the same
-    batch.
+    Copies are ordered by batch, then file order; a repeat is any copy
+    after the first.  A repeat counts as same-batch when the copy just
+    before it is in the same batch: in a row_id's first batch every copy
+    but the first is such a repeat, in a later batch every copy but the
+    first of that batch.  Everything therefore follows from per (row_id,
+    batch) counts and content bounds plus the first copy per row_id: two
+    aggregations that combine partially, so no group of copies, however
+    large, reaches one task.
     """
-    cols = ["tmsp", "country", "amount", "success", "psp", "secured_3d", "card"]
-    w = Window.partitionBy("row_id").orderBy("batch_id")
-    x = (attempts
-         .withColumn("_n", F.row_number().over(w))
-         .withColumn("_prev_batch", F.lag("batch_id").over(w))
-         .withColumn("_same", F.struct(*cols).eqNullSafe(F.first(F.struct(*cols)).over(w))))
-    is_repeat = F.col("_n") > 1
-    return (x.groupBy("batch_id").agg(
-        F.count("*").alias("n_rows"),
-        count_where(is_repeat).alias("n_repeats"),
-        count_where(is_repeat & (F.col("_prev_batch") == F.col("batch_id"))).alias("n_same_batch"),
-        count_where(is_repeat & (F.col("_prev_batch") != F.col("batch_id"))).alias("n_from_earlier"),
-        F.coalesce(F.bool_and(F.when(is_repeat, F.col("_same"))), F.lit(True)).alias("consistent"),
-    ))
+    content = F.struct(*REPLAY_CONTENT)
+    x = with_file_order(attempts)
+    per_batch = x.groupBy("row_id", "batch_id").agg(
+        F.count("*").alias("_c"), F.min(content).alias("_lo"), F.max(content).alias("_hi"))
+    per_id = x.groupBy("row_id").agg(F.min("batch_id").alias("_first_batch"),
+                                    F.min_by(content, F.col("_pos")).alias("_first"))
+    j = per_batch.join(per_id, per_batch["row_id"].eqNullSafe(per_id["row_id"]))
+    is_first = F.col("batch_id").eqNullSafe(F.col("_first_batch"))
+    repeats = F.col("_c") - is_first.cast("long")
+    same = F.col("_lo").eqNullSafe(F.col("_hi")) & F.col("_lo").eqNullSafe(F.col("_first"))
+    j = j.select("batch_id", "_c", repeats.alias("_r"), is_first.alias("_is_first"), same.alias("_same"))
+    return j.groupBy("batch_id").agg(
+        F.sum("_c").alias("n_rows"),
+        F.sum("_r").alias("n_repeats"),
+        F.sum(F.col("_c") - 1).alias("n_same_batch"),
+        count_where(~F.col("_is_first")).alias("n_from_earlier"),
+        F.coalesce(F.bool_and(F.when(F.col("_r") > 0, F.col("_same"))), F.lit(True)).alias("consistent"),
+    )
 
 
 def batch_volume(attempts: DataFrame, minimum_new: int = 100) -> DataFrame:

@@ -58,13 +58,16 @@ def collapse_attempts(attempts: DataFrame) -> DataFrame:
 def attempt_counts(attempts: DataFrame) -> DataFrame:
     """Group size of each attempt's (minute, country, amount) key.
 
-    A count over a window keyed by the purchase key: one shuffle on the
-    key, and key groups are a few rows each.
+    The sizes are an aggregation (partial counts before the shuffle) joined
+    back on the key, rather than a window: a window would hold a hot key's
+    rows in one task, while the join's large side is split by adaptive
+    skew-join handling.
     """
     a = drop_nulls(first_deliveries(attempts), "tmsp", "country", "amount")
     a = a.withColumn("minute", minute_floor("tmsp"))
-    return a.select("row_id", "minute", group_key("minute", "country", "amount").alias("group_key"),
-                    F.count("*").over(Window.partitionBy(*KEY)).alias("attempt_count"))
+    sizes = a.groupBy(*KEY).agg(F.count("*").alias("attempt_count"))
+    return a.join(sizes, KEY).select("row_id", "minute", group_key("minute", "country", "amount").alias("group_key"),
+                                     "attempt_count")
 
 
 def attempt_numbers(attempts: DataFrame) -> DataFrame:
@@ -73,9 +76,40 @@ def attempt_numbers(attempts: DataFrame) -> DataFrame:
     return with_attempt_number(a).select("row_id", "attempt_number")
 
 
-def with_attempt_number(a: DataFrame) -> DataFrame:
-    w = Window.partitionBy("tmsp", "country", "amount").orderBy("row_id")
-    return a.withColumn("attempt_number", F.row_number().over(w).cast("long"))
+EXACT_KEY = ["tmsp", "country", "amount"]
+
+# Keys with more attempts than this are numbered in row_id slices.
+HOT_KEY_ROWS = 100_000
+
+
+def with_attempt_number(a: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Add ``attempt_number``: 1, 2, ... in row_id order within rows that
+    share the exact timestamp, country and amount (non-null key columns,
+    unique row_id).
+
+    Ordinary keys hold a few rows and are numbered by a window.  A key with
+    more than ``hot_rows`` rows is numbered in two levels, so no task holds
+    more than ``hot_rows`` of its rows: its row_ids are cut into slices of
+    ``hot_rows`` consecutive ids, slice sizes give each slice's offset (a
+    table of at most rows / hot_rows entries per hot key), and the window
+    runs inside slices only.  Hot keys are found by one partial-aggregated
+    count; their list is broadcast only when it is small.
+    """
+    from routewise.operators.dims import broadcast_if_small
+    sizes = a.groupBy(*EXACT_KEY).agg(F.count("*").alias("_n"))
+    hot = broadcast_if_small(sizes.where(F.col("_n") > hot_rows).select(*EXACT_KEY))
+    cold = a.join(hot, EXACT_KEY, "left_anti")
+    numbered = cold.withColumn(
+        "attempt_number", F.row_number().over(Window.partitionBy(*EXACT_KEY).orderBy("row_id")).cast("long"))
+    warm = a.join(hot, EXACT_KEY, "left_semi").withColumn("_slice", F.floor(F.col("row_id") / F.lit(hot_rows)))
+    slices = warm.groupBy(*EXACT_KEY, "_slice").agg(F.count("*").alias("_sn"))
+    before = Window.partitionBy(*EXACT_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(*EXACT_KEY, "_slice", F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*EXACT_KEY, "_slice").orderBy("row_id")
+    warm = (warm.join(broadcast_if_small(offsets), [*EXACT_KEY, "_slice"])
+            .withColumn("attempt_number", (F.col("_off") + F.row_number().over(inside)).cast("long"))
+            .drop("_slice", "_off"))
+    return numbered.unionByName(warm)
 
 
 def first_provider_summary(attempts: DataFrame, fees: DataFrame) -> DataFrame:

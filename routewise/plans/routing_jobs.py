@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from routewise import domain
 from routewise.functions import routing as R
 from routewise.functions.fees import expected_fee, fee_charged
-from routewise.functions.numbers import percent
+from routewise.functions.numbers import percent, ratio_or_null
 from routewise.functions.time import month_label, month_of
 from routewise.operators import routing as RO
 from routewise.operators.attempts import drop_nulls, first_deliveries
@@ -280,3 +280,97 @@ def route_spot_check(spark: SparkSession, data_dir: str, grain: str = "purchase"
     chosen_psp, _ = R.route(F.col("candidates"))
     x = x.select(chosen_psp.alias("chosen_psp"), F.inline("scores"))
     return x.select("psp", "p", percent("p").alias("percent"), (F.col("psp") == F.col("chosen_psp")).alias("chosen"))
+
+
+def provider_fee_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per handling provider and month: fees paid against the fees expected
+    had every payment gone to its recommended provider.
+
+    The saving is the size of the cost cut that routing promises, broken
+    down to where the money is spent today.
+    """
+    x = _routed_payments(spark, data_dir).where(F.col("tmsp").isNotNull())
+    g = x.groupBy("psp", month_of("tmsp").alias("month")).agg(
+        F.count("*").alias("payments"),
+        F.count_if(F.col("chosen_psp") != F.col("psp")).alias("moved"),
+        F.sum("observed_fee").alias("fees_paid"),
+        F.sum("expected_fee").alias("fees_expected"))
+    return g.select("psp", "month", "payments", "moved", "fees_paid", "fees_expected",
+                    (F.col("fees_paid") - F.col("fees_expected")).alias("saving"))
+
+
+PROVIDER_FEE_SAVINGS_SQL = "WITH " + _PAYMENTS_SQL + """
+SELECT psp, CAST(date_trunc('month', tmsp) AS DATE) AS month, count(*) AS payments,
+       count(*) FILTER (WHERE chosen_psp <> psp) AS moved, sum(observed_fee) AS fees_paid,
+       sum(expected_fee) AS fees_expected, sum(observed_fee) - sum(expected_fee) AS saving
+FROM pay WHERE tmsp IS NOT NULL GROUP BY 1, 2"""
+
+SWEEP_TOLERANCES = (0.05, 0.1, 0.15, 0.2)
+
+
+def routing_tolerance_sweep(spark: SparkSession, data_dir: str,
+                            tolerances: tuple = SWEEP_TOLERANCES) -> DataFrame:
+    """Share of payments moved, expected success and expected fee for each
+    tolerance of the routing rule, to choose the tolerance from data.
+
+    Candidates are gathered once per payment; every tolerance is one more
+    array expression on the same row and one more set of aggregates, so the
+    sweep costs a single pass with no extra shuffle.  Fees of the chosen
+    provider come from a checked-small map of the fee table.
+    """
+    fees = tables.fees(spark, data_dir)
+    fee_rows = collect_small(fees.select("psp", "success_fee", "failure_fee"), what="psp_fees")
+    pairs = [x for r in sorted(fee_rows, key=lambda r: r["psp"])
+             for x in (F.lit(r["psp"]), F.struct(F.lit(float(r["success_fee"])).alias("sf"),
+                                                  F.lit(float(r["failure_fee"])).alias("ff")))]
+    fee_map = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,struct<sf:double,ff:double>>")
+    x = _routed_payments(spark, data_dir)
+    aggs = []
+    for i, t in enumerate(tolerances):
+        psp_t, p_t = R.route(F.col("candidates"), float(t))
+        p_t = F.coalesce(p_t, F.lit(0.0))
+        fee_t = F.try_element_at(fee_map, psp_t)
+        aggs += [F.count_if(psp_t != F.col("psp")).alias(f"moved_{i}"),
+                 F.avg(p_t).alias(f"rate_{i}"),
+                 F.avg(expected_fee(p_t, fee_t["sf"], fee_t["ff"])).alias(f"fee_{i}")]
+    g = x.agg(F.count("*").alias("payments"), F.avg("success").alias("observed_rate"),
+              F.avg("observed_fee").alias("observed_fee"), *aggs)
+    rows = F.array(*[F.struct(F.lit(float(t)).alias("tolerance"), F.col(f"moved_{i}").alias("moved"),
+                              F.col(f"rate_{i}").alias("expected_rate"), F.col(f"fee_{i}").alias("expected_fee"))
+                     for i, t in enumerate(tolerances)])
+    out = g.select("payments", "observed_rate", "observed_fee", F.inline(rows))
+    return out.select("tolerance", "payments", "moved", ratio_or_null("moved", "payments").alias("moved_share"),
+                      "expected_rate", "expected_fee", "observed_rate", "observed_fee")
+
+
+ROUTING_TOLERANCE_SWEEP_SQL = "WITH " + FIRST_ATTEMPTS + """,
+tol AS (SELECT CAST(t AS DOUBLE) AS tolerance FROM (VALUES (0.05), (0.1), (0.15), (0.2)) v(t)),
+cand AS (
+  SELECT s.row_id, s.psp, s.p, f.priority
+  FROM provider_scores s JOIN psp_fees f ON s.psp = f.psp WHERE s.p IS NOT NULL),
+best AS (
+  SELECT row_id, count(*) AS n, max(p) AS best_p, bool_and(p = 0) AS all_zero FROM cand GROUP BY row_id),
+pick AS (
+  SELECT t.tolerance, c.row_id, arg_min(c.psp, c.priority) AS psp
+  FROM cand c JOIN best b USING (row_id), tol t
+  WHERE c.p = b.best_p OR b.best_p - c.p < t.tolerance
+  GROUP BY t.tolerance, c.row_id),
+ids AS (SELECT DISTINCT row_id FROM provider_scores),
+routed AS (
+  SELECT t.tolerance, ids.row_id,
+         CASE WHEN b.n IS NULL OR b.all_zero THEN 'Simplecard' ELSE pk.psp END AS chosen_psp
+  FROM ids CROSS JOIN tol t LEFT JOIN best b ON b.row_id = ids.row_id
+  LEFT JOIN pick pk ON pk.row_id = ids.row_id AND pk.tolerance = t.tolerance),
+pay AS (
+  SELECT r.tolerance, r.row_id, a.psp, a.success, r.chosen_psp, coalesce(c.p, 0.0) AS p_chosen,
+         CASE WHEN a.success = 1 THEN f.success_fee ELSE f.failure_fee END AS observed_fee,
+         coalesce(c.p, 0.0) * cf.success_fee + (1 - coalesce(c.p, 0.0)) * cf.failure_fee AS expected_fee
+  FROM routed r JOIN first_attempts a ON a.row_id = r.row_id JOIN psp_fees f ON f.psp = a.psp
+  LEFT JOIN cand c ON c.row_id = r.row_id AND c.psp = r.chosen_psp
+  LEFT JOIN psp_fees cf ON cf.psp = r.chosen_psp
+  WHERE a.success IS NOT NULL)
+SELECT tolerance, count(*) AS payments, count(*) FILTER (WHERE chosen_psp <> psp) AS moved,
+       count(*) FILTER (WHERE chosen_psp <> psp) / count(*) AS moved_share,
+       avg(p_chosen) AS expected_rate, avg(expected_fee) AS expected_fee,
+       avg(success) AS observed_rate, avg(observed_fee) AS observed_fee
+FROM pay GROUP BY tolerance"""

@@ -15,6 +15,8 @@ CASES = [
     (J.score_all_providers, J.SCORED_ALL_PROVIDERS_SQL),
     (J.recommend_requests, J.RECOMMENDATIONS_SQL),
     (J.request_routing_summary, J.REQUEST_ROUTING_SUMMARY_SQL),
+    (J.provider_fee_savings, J.PROVIDER_FEE_SAVINGS_SQL),
+    (J.routing_tolerance_sweep, J.ROUTING_TOLERANCE_SWEEP_SQL),
 ]
 
 
@@ -66,3 +68,26 @@ def test_spot_check_picks_one_provider(spark, data_dir):
     rows = J.route_spot_check(spark, data_dir).collect()
     assert len(rows) == 4 and sum(r.chosen for r in rows) == 1
     assert J.route_spot_check(spark, data_dir, "attempt", 10 ** 9).count() == 0
+
+
+def test_sweep_agrees_with_routing_at_default_tolerance(spark, data_dir):
+    sweep = {r.tolerance: r for r in J.routing_tolerance_sweep(spark, data_dir).collect()}
+    summary = J.routing_summary(spark, data_dir).collect()
+    at_default = sweep[0.1]
+    assert at_default.payments == sum(r.payments for r in summary)
+    assert at_default.moved == sum(r.moved for r in summary)
+    # A wider tolerance can only admit cheaper providers, so expected success never rises.
+    rates = [sweep[t].expected_rate for t in sorted(sweep)]
+    assert all(a >= b - 1e-12 for a, b in zip(rates, rates[1:]))
+
+
+def test_fee_savings_add_up_to_monthly_impact(spark, data_dir):
+    savings = J.provider_fee_savings(spark, data_dir)
+    by_month = {r.month: r for r in savings.groupBy("month").agg(
+        F.sum("payments").alias("payments"), F.sum("fees_paid").alias("paid"),
+        F.sum("fees_expected").alias("expected")).collect()}
+    for m in J.monthly_impact(spark, data_dir).collect():
+        s = by_month[m.month]
+        assert s.payments == m.payments
+        assert abs(s.paid / s.payments - m.cost_before) < 1e-9
+        assert abs(s.expected / s.payments - m.cost_after) < 1e-9
