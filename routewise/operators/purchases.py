@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from routewise.functions.numbers import count_where
 from routewise.functions.time import group_key, minute_floor
 from routewise.operators.attempts import drop_nulls, first_deliveries
+from routewise.operators.dims import broadcast_if_small
 
 KEY = ["minute", "country", "amount"]
 
@@ -92,15 +93,23 @@ def with_attempt_number(a: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame
     more than ``hot_rows`` of its rows: its row_ids are cut into slices of
     ``hot_rows`` consecutive ids, slice sizes give each slice's offset (a
     table of at most rows / hot_rows entries per hot key), and the window
-    runs inside slices only.  Hot keys are found by one partial-aggregated
-    count; their list is broadcast only when it is small.
+    runs inside slices only.  Hot keys are found first by one
+    partial-aggregated count; when there are none, the plan is the plain
+    window alone.
     """
-    from routewise.operators.dims import broadcast_if_small
+    from routewise.operators.dims import MAX_BROADCAST_ROWS
     sizes = a.groupBy(*EXACT_KEY).agg(F.count("*").alias("_n"))
-    hot = broadcast_if_small(sizes.where(F.col("_n") > hot_rows).select(*EXACT_KEY))
-    cold = a.join(hot, EXACT_KEY, "left_anti")
-    numbered = cold.withColumn(
-        "attempt_number", F.row_number().over(Window.partitionBy(*EXACT_KEY).orderBy("row_id")).cast("long"))
+    hot_keys = sizes.where(F.col("_n") > hot_rows).select(*EXACT_KEY)
+    found = hot_keys.limit(MAX_BROADCAST_ROWS + 1).collect()
+    by_key = Window.partitionBy(*EXACT_KEY).orderBy("row_id")
+    if not found:
+        return a.withColumn("attempt_number", F.row_number().over(by_key).cast("long"))
+    if len(found) <= MAX_BROADCAST_ROWS:
+        hot = F.broadcast(a.sparkSession.createDataFrame(found, hot_keys.schema))
+    else:
+        hot = hot_keys
+    cold = a.join(hot, EXACT_KEY, "left_anti").withColumn(
+        "attempt_number", F.row_number().over(by_key).cast("long"))
     warm = a.join(hot, EXACT_KEY, "left_semi").withColumn("_slice", F.floor(F.col("row_id") / F.lit(hot_rows)))
     slices = warm.groupBy(*EXACT_KEY, "_slice").agg(F.count("*").alias("_sn"))
     before = Window.partitionBy(*EXACT_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,12 +118,11 @@ def with_attempt_number(a: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame
     warm = (warm.join(broadcast_if_small(offsets), [*EXACT_KEY, "_slice"])
             .withColumn("attempt_number", (F.col("_off") + F.row_number().over(inside)).cast("long"))
             .drop("_slice", "_off"))
-    return numbered.unionByName(warm)
+    return cold.unionByName(warm)
 
 
 def first_provider_summary(attempts: DataFrame, fees: DataFrame) -> DataFrame:
     """Purchases per first provider with successes, attempts and fees."""
-    from routewise.operators.dims import broadcast_if_small
     f = broadcast_if_small(fees.select("psp", "success_fee", "failure_fee"))
     a = purchase_attempts(attempts)
     a = (a.join(f.withColumnRenamed("psp", "_fee_psp"), a["psp"] == F.col("_fee_psp"), "left")
