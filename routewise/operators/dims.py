@@ -7,7 +7,7 @@ is and the planner (with adaptive execution) chooses the join strategy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -32,18 +32,31 @@ def collect_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, what: str =
 TOP_K_LIMIT = 100_000
 
 
-def row_at(df: DataFrame, order_col: str, position: int) -> DataFrame:
+def row_at(df: DataFrame, order_col: str, position: int, parts: int | None = None,
+           top_k_limit: int = TOP_K_LIMIT) -> DataFrame:
     """The row at a 0-based position in ``order_col`` order (empty if past the end).
 
     Small positions use a top-k (each task keeps at most position + 1
-    rows).  Large positions sort with range partitioning, count rows per
-    partition (one number per partition reaches the driver) and read only
-    the partition that holds the position.
+    rows).  Large positions range-partition the rows by ``order_col``,
+    checkpoint that layout (so that the counting job and the picking job
+    see the same partitions), count rows per partition (one number per
+    partition reaches the driver) and number rows inside the one partition
+    that holds the position.
     """
     if position < 0:
         raise ValueError("position must be >= 0")
-    if position < TOP_K_LIMIT:
+    if position < top_k_limit:
         return df.orderBy(order_col).offset(position).limit(1)
-    ordered = df.orderBy(order_col)
-    indexed = ordered.rdd.zipWithIndex().filter(lambda pair: pair[1] == position).map(lambda pair: pair[0])
-    return df.sparkSession.createDataFrame(indexed, ordered.schema)
+    spark = df.sparkSession
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    counts = sorted((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count("*").alias("n")).collect())
+    before = 0
+    for part, size in counts:
+        if position < before + size:
+            w = Window.partitionBy("_part").orderBy(order_col)
+            inside = ranged.where(F.col("_part") == part).withColumn("_k", F.row_number().over(w))
+            return inside.where(F.col("_k") == position - before + 1).drop("_part", "_k")
+        before += size
+    return ranged.limit(0).drop("_part")

@@ -105,3 +105,13 @@ def test_repeat_flag_follows_file_order(spark, tmp_path):
     got = sorted((r.row_id, r.batch_id, r.tmsp is None, r.reason)
                  for r in A.validation_reasons(spark.read.parquet(path), fees).collect())
     assert got == [(1, 1, False, "repeat"), (1, 1, True, "null_key"), (2, 1, False, None), (2, 2, False, "repeat")]
+
+
+def test_row_at_large_positions_count_partitions(spark, data_dir):
+    from routewise.operators.dims import row_at
+    a = A.first_deliveries(tables.attempts(spark, data_dir)).select("row_id")
+    ids = sorted(r.row_id for r in a.collect())
+    for position in (0, 7, len(ids) // 2, len(ids) - 1, len(ids)):
+        got = [r.row_id for r in row_at(a, "row_id", position, parts=5, top_k_limit=0).collect()]
+        want = ids[position:position + 1]
+        assert got == want, position
