@@ -1,8 +1,10 @@
 """Small dimension tables (fees, weights, vocabularies).
 
-A dimension is broadcast only after its size is checked: the check reads at
-most ``max_rows + 1`` rows.  Beyond the bound the table is returned as it
-is and the planner (with adaptive execution) chooses the join strategy.
+A dimension is broadcast only after its size is checked: the check fetches
+at most ``max_rows + 1`` rows, and when they fit, those fetched rows are
+what is broadcast, so the table is computed once.  Beyond the bound the
+table is returned as it is and the planner (with adaptive execution)
+chooses the join strategy.
 """
 
 from __future__ import annotations
@@ -17,8 +19,24 @@ def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def local_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``df`` computed once and held as a local table, or None when it has
+    more than ``max_rows`` rows.
+
+    The rows travel as Arrow batches.  A later plan that joins the local
+    table does not compute ``df`` (an aggregate of a large input) again.
+    """
+    table = df.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
+        return None
+    return df.sparkSession.createDataFrame(table, schema=df.schema)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    return F.broadcast(df) if bounded_rows(df, max_rows) else df
+    """A broadcast copy of ``df`` when it has at most ``max_rows`` rows, else
+    ``df`` itself (the planner, with adaptive execution, then picks the join)."""
+    local = local_if_small(df, max_rows)
+    return F.broadcast(local) if local is not None else df
 
 
 def collect_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, what: str = "table") -> list:
@@ -48,6 +66,8 @@ def row_at(df: DataFrame, order_col: str, position: int, parts: int | None = Non
     if position < top_k_limit:
         return df.orderBy(order_col).offset(position).limit(1)
     spark = df.sparkSession
+    from routewise.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
     n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
               .withColumn("_part", F.spark_partition_id()).checkpoint())

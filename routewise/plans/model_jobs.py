@@ -17,7 +17,7 @@ from routewise.operators import sampling as S
 from routewise.operators.attempts import first_deliveries
 from routewise.operators.dims import broadcast_if_small, collect_small
 from routewise.plans.score_jobs import provider_metrics_from
-from routewise.session import work_dir
+from routewise.session import ensure_checkpoint_dir, work_dir
 from routewise.sources import store, tables
 
 BASE_FEATURES = ["secured_3d", "amount", "hour", "attempt_count", "country_Germany"]
@@ -39,7 +39,11 @@ def model_purchases(attempts: DataFrame, fees: DataFrame, seed: int = domain.SEE
     p = p.join(known, "psp")
     for c in BASE_FEATURES:
         p = p.where(F.col(c).isNotNull())
-    p = p.withColumnRenamed("first_row_id", "row_id")
+    # The split, the folds and the encoding each read these rows several
+    # times (class counts, bucket offsets, ranks, rates); a checkpoint in the
+    # shared folder computes the purchases once and cuts the lineage.
+    ensure_checkpoint_dir(p.sparkSession)
+    p = p.withColumnRenamed("first_row_id", "row_id").checkpoint()
     p = S.stratified_split(p, ["psp"], "success", test_share, seed)
     train = S.assign_folds(p.where(~F.col("is_test")), ["psp", "success"], 5, seed + 1)
     test = p.where(F.col("is_test")).withColumn("fold", F.lit(-2))

@@ -374,3 +374,57 @@ SELECT tolerance, count(*) AS payments, count(*) FILTER (WHERE chosen_psp <> psp
        avg(p_chosen) AS expected_rate, avg(expected_fee) AS expected_fee,
        avg(success) AS observed_rate, avg(observed_fee) AS observed_fee
 FROM pay GROUP BY tolerance"""
+
+
+def routing_regret(spark: SparkSession, data_dir: str, tolerance: float = domain.TOLERANCE) -> DataFrame:
+    """Per month: how much expected success the tolerance gives up, and how
+    much fee it saves, against sending every payment to its best provider.
+
+    The best provider is the routing rule with tolerance 0 (the cheapest
+    among providers tied at the best score, with the same default), so the
+    comparison isolates the effect of the tolerance.  Both decisions come
+    from the candidate array gathered once per payment.
+    """
+    fee_rows = collect_small(tables.fees(spark, data_dir).select("psp", "success_fee", "failure_fee"),
+                             what="psp_fees")
+    pairs = [x for r in sorted(fee_rows, key=lambda r: r["psp"])
+             for x in (F.lit(r["psp"]), F.struct(F.lit(float(r["success_fee"])).alias("sf"),
+                                                  F.lit(float(r["failure_fee"])).alias("ff")))]
+    fee_map = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,struct<sf:double,ff:double>>")
+    x = _routed_payments(spark, data_dir).where(F.col("tmsp").isNotNull())
+    best_psp, best_p = R.route(F.col("candidates"), 0.0)
+    chosen_psp, chosen_p = R.route(F.col("candidates"), float(tolerance))
+    best_p, chosen_p = F.coalesce(best_p, F.lit(0.0)), F.coalesce(chosen_p, F.lit(0.0))
+    best_fee, chosen_fee = F.try_element_at(fee_map, best_psp), F.try_element_at(fee_map, chosen_psp)
+    x = x.select(month_of("tmsp").alias("month"), (best_psp != chosen_psp).alias("_moved"),
+                 (best_p - chosen_p).alias("_regret"),
+                 expected_fee(best_p, best_fee["sf"], best_fee["ff"]).alias("_fee_best"),
+                 expected_fee(chosen_p, chosen_fee["sf"], chosen_fee["ff"]).alias("_fee_chosen"))
+    g = x.groupBy("month").agg(
+        F.count("*").alias("payments"), F.count_if("_moved").alias("moved_from_best"),
+        F.avg("_regret").alias("mean_regret"), F.max("_regret").alias("max_regret"),
+        F.avg("_fee_best").alias("fee_best"), F.avg("_fee_chosen").alias("fee_chosen"))
+    return g.withColumn("fee_saving", F.col("fee_best") - F.col("fee_chosen"))
+
+
+ROUTING_REGRET_SQL = "WITH " + _PAYMENTS_SQL + """,
+top AS (
+  SELECT c.row_id, arg_min(c.psp, c.priority) AS psp
+  FROM cand c JOIN best b USING (row_id) WHERE c.p = b.best_p GROUP BY c.row_id),
+bestroute AS (
+  SELECT ids.row_id,
+         CASE WHEN b.n IS NULL OR b.all_zero THEN 'Simplecard' ELSE t.psp END AS best_psp
+  FROM ids LEFT JOIN best b USING (row_id) LEFT JOIN top t USING (row_id)),
+x AS (
+  SELECT CAST(date_trunc('month', pay.tmsp) AS DATE) AS month, br.best_psp <> pay.chosen_psp AS moved,
+         coalesce(cb.p, 0.0) - pay.p_chosen AS regret,
+         coalesce(cb.p, 0.0) * fb.success_fee + (1 - coalesce(cb.p, 0.0)) * fb.failure_fee AS fee_best,
+         pay.expected_fee AS fee_chosen
+  FROM pay JOIN bestroute br USING (row_id)
+  LEFT JOIN cand cb ON cb.row_id = pay.row_id AND cb.psp = br.best_psp
+  LEFT JOIN psp_fees fb ON fb.psp = br.best_psp
+  WHERE pay.tmsp IS NOT NULL)
+SELECT month, count(*) AS payments, count(*) FILTER (WHERE moved) AS moved_from_best,
+       avg(regret) AS mean_regret, max(regret) AS max_regret, avg(fee_best) AS fee_best,
+       avg(fee_chosen) AS fee_chosen, avg(fee_best) - avg(fee_chosen) AS fee_saving
+FROM x GROUP BY month"""

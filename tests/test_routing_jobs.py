@@ -17,6 +17,7 @@ CASES = [
     (J.request_routing_summary, J.REQUEST_ROUTING_SUMMARY_SQL),
     (J.provider_fee_savings, J.PROVIDER_FEE_SAVINGS_SQL),
     (J.routing_tolerance_sweep, J.ROUTING_TOLERANCE_SWEEP_SQL),
+    (J.routing_regret, J.ROUTING_REGRET_SQL),
 ]
 
 
@@ -91,3 +92,10 @@ def test_fee_savings_add_up_to_monthly_impact(spark, data_dir):
         assert s.payments == m.payments
         assert abs(s.paid / s.payments - m.cost_before) < 1e-9
         assert abs(s.expected / s.payments - m.cost_after) < 1e-9
+
+
+def test_regret_is_never_negative_and_vanishes_at_zero_tolerance(spark, data_dir):
+    rows = J.routing_regret(spark, data_dir).collect()
+    assert rows and all(r.mean_regret >= 0 and r.max_regret >= 0 for r in rows)
+    strict = J.routing_regret(spark, data_dir, tolerance=0.0).collect()
+    assert all(r.moved_from_best == 0 and r.max_regret == 0 for r in strict)
