@@ -358,3 +358,36 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     return (a.groupBy("psp", "country").agg(F.count("*").alias("n"), q.alias("_q"))
             .select("psp", "country", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+def amount_band_rates(spark: SparkSession, data_dir: str, bands: int = 5, accuracy: int = 10_000) -> DataFrame:
+    """Attempts, success rate and fees per provider and amount band, to set
+    amount bands for routing rules.
+
+    Band edges are the approximate 1/bands, 2/bands, ... quantiles of the
+    amount over all first-delivered attempts with a label and a provider,
+    taken from one mergeable sketch (a handful of numbers reach the
+    driver).  Band i holds amounts from edge i (inclusive) up to edge i + 1
+    (exclusive); band 0 has no lower edge and the last band no upper edge.
+    Equal edges (a hot price point) merge, so a band never is empty by
+    construction.
+    """
+    a = A.drop_nulls(_first(spark, data_dir), "amount", "success", "psp")
+    a = a.withColumn("_amount", F.col("amount").cast("double"))
+    qs = [i / bands for i in range(1, bands)]
+    cuts = a.agg(F.percentile_approx("_amount", qs, accuracy)).first()[0] if qs else []
+    cuts = sorted(set(float(c) for c in (cuts or [])))
+    band = F.lit(0)
+    for c in cuts:
+        band = band + F.when(F.col("_amount") >= F.lit(c), 1).otherwise(0)
+    edges = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
+    f = broadcast_if_small(tables.fees(spark, data_dir).select("psp", "success_fee", "failure_fee"))
+    x = a.join(f, "psp", "left").withColumn("band", band.cast("int"))
+    g = x.groupBy("psp", "band").agg(
+        F.count("*").alias("attempts"), F.avg("success").alias("success_rate"),
+        F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
+        F.sum(fee_charged()).alias("fees"))
+    return g.select("psp", "band",
+                    F.when(F.col("band") > 0, F.get(edges, F.col("band") - 1)).alias("band_low"),
+                    F.get(edges, F.col("band")).alias("band_high"),
+                    "attempts", "success_rate", "min_amount", "max_amount", "fees")

@@ -56,3 +56,23 @@ def test_amount_quantiles_within_rank_error(spark, data_dir):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, "estimate must be a value of the group"
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_amount_bands_cover_every_attempt_once(spark, data_dir):
+    out = J.amount_band_rates(spark, data_dir).collect()
+    con = duck(data_dir)
+    want = dict(con.execute(
+        "WITH " + J.FIRST_ATTEMPTS + " SELECT psp, count(*) FROM first_attempts "
+        "WHERE amount IS NOT NULL AND success IS NOT NULL AND psp IS NOT NULL GROUP BY psp").fetchall())
+    got = {}
+    for r in out:
+        got[r.psp] = got.get(r.psp, 0) + r.attempts
+        assert 0.0 <= r.success_rate <= 1.0
+        if r.band_low is not None:
+            assert float(r.min_amount) >= r.band_low
+        if r.band_high is not None:
+            assert float(r.max_amount) < r.band_high
+    assert got == want
+    bands = sorted({(r.band, r.band_low, r.band_high) for r in out})
+    for (b0, _, hi), (b1, lo, _) in zip(bands, bands[1:]):
+        assert b1 == b0 + 1 and hi == lo
