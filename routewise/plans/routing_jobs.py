@@ -305,6 +305,16 @@ SELECT psp, CAST(date_trunc('month', tmsp) AS DATE) AS month, count(*) AS paymen
        sum(expected_fee) AS fees_expected, sum(observed_fee) - sum(expected_fee) AS saving
 FROM pay WHERE tmsp IS NOT NULL GROUP BY 1, 2"""
 
+def _fee_map(spark: SparkSession, data_dir: str) -> F.Column:
+    """Literal map psp -> struct(sf, ff) of the fee table (checked small)."""
+    fee_rows = collect_small(tables.fees(spark, data_dir).select("psp", "success_fee", "failure_fee"),
+                             what="psp_fees")
+    pairs = [x for r in sorted(fee_rows, key=lambda r: r["psp"])
+             for x in (F.lit(r["psp"]), F.struct(F.lit(float(r["success_fee"])).alias("sf"),
+                                                  F.lit(float(r["failure_fee"])).alias("ff")))]
+    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,struct<sf:double,ff:double>>")
+
+
 SWEEP_TOLERANCES = (0.05, 0.1, 0.15, 0.2)
 
 
@@ -318,12 +328,7 @@ def routing_tolerance_sweep(spark: SparkSession, data_dir: str,
     sweep costs a single pass with no extra shuffle.  Fees of the chosen
     provider come from a checked-small map of the fee table.
     """
-    fees = tables.fees(spark, data_dir)
-    fee_rows = collect_small(fees.select("psp", "success_fee", "failure_fee"), what="psp_fees")
-    pairs = [x for r in sorted(fee_rows, key=lambda r: r["psp"])
-             for x in (F.lit(r["psp"]), F.struct(F.lit(float(r["success_fee"])).alias("sf"),
-                                                  F.lit(float(r["failure_fee"])).alias("ff")))]
-    fee_map = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,struct<sf:double,ff:double>>")
+    fee_map = _fee_map(spark, data_dir)
     x = _routed_payments(spark, data_dir)
     aggs = []
     for i, t in enumerate(tolerances):
@@ -385,12 +390,7 @@ def routing_regret(spark: SparkSession, data_dir: str, tolerance: float = domain
     comparison isolates the effect of the tolerance.  Both decisions come
     from the candidate array gathered once per payment.
     """
-    fee_rows = collect_small(tables.fees(spark, data_dir).select("psp", "success_fee", "failure_fee"),
-                             what="psp_fees")
-    pairs = [x for r in sorted(fee_rows, key=lambda r: r["psp"])
-             for x in (F.lit(r["psp"]), F.struct(F.lit(float(r["success_fee"])).alias("sf"),
-                                                  F.lit(float(r["failure_fee"])).alias("ff")))]
-    fee_map = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,struct<sf:double,ff:double>>")
+    fee_map = _fee_map(spark, data_dir)
     x = _routed_payments(spark, data_dir).where(F.col("tmsp").isNotNull())
     best_psp, best_p = R.route(F.col("candidates"), 0.0)
     chosen_psp, chosen_p = R.route(F.col("candidates"), float(tolerance))
