@@ -67,30 +67,37 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of a run of texts, and each text's first word.
-
-    Returns (hashes, bounds): the words of text i are
-    hashes[bounds[i]:bounds[i + 1]].
-    """
+def word_spans(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word of a run of texts, and each text's
+    first word: text i has the words bounds[i] to bounds[i + 1]."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    up, down = _powers(len(data) + 1)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = ~_WHITE[data]
     edge = np.zeros(len(data) + 1, bool)          # a text begins here
     edge[offsets] = True
-    before = np.empty(len(data), bool)
-    before[0] = False
-    before[1:] = inside[:-1]
-    starts = np.flatnonzero(inside & (~before | edge[:-1]))
-    after = np.empty(len(data), bool)
-    after[-1] = False
-    after[:-1] = inside[1:]
-    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
+    begins = edge[:-1].copy()
+    begins[1:] |= ~inside[:-1]
+    closes = edge[1:].copy()
+    closes[:-1] |= ~inside[1:]
+    closes[-1] = True
+    starts = np.flatnonzero(inside & begins)
+    return starts, np.flatnonzero(inside & closes) + 1, np.searchsorted(starts, offsets)
+
+
+def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a run of texts, and each text's first word."""
+    starts, ends, bounds = word_spans(offsets, data)
+    return span_hashes(data, starts, ends), bounds
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each stretch of bytes; equal stretches (A-Z as a-z) hash alike."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from routewise.session import ensure_checkpoint_dir
 
+BROADCAST_ROWS = 1_000_000       # of a few narrow columns each
+
 _SHIPPED: set[str] = set()
 
 
@@ -79,6 +81,6 @@ def texts_by_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
 
-def small_enough(df: DataFrame, rows: int) -> bool:
-    """Whether a settled table has at most `rows` rows, so that a join may broadcast it."""
-    return df.count() <= rows
+def join_small(df: DataFrame, other: DataFrame, on: str, how: str = "inner", rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join with a narrow table, broadcast only if it has at most `rows` rows."""
+    return df.join(F.broadcast(other) if other.count() <= rows else other, on, how)
