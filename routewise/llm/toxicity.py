@@ -22,7 +22,7 @@ GRAM_LENGTHS = (4, 5)
 HASH_BITS = 19
 FEATURES = 20_000                # n-grams that the classifier weighs
 CLEAR = 3.0                      # standard errors that a weighed n-gram's toxic share is off
-FIT_ROWS = 20_000                # labelled texts that it is fitted on, at most
+FIT_ROWS = 6_000                # labelled texts that it is fitted on, at most
 THRESHOLD = 0.3
 SLICE_CHARS = 1_000_000
 
@@ -152,11 +152,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             for i, part in enumerate(np.split(column, np.searchsorted(rows, np.arange(1, n)))):
                 found[first + i].append(part)
         yield {"toxic": batch.column("toxic"), "features": pa.array(
-            [np.unique(np.concatenate(f)) if f else np.zeros(0, np.int64) for f in found], pa.list_(pa.int64()))}
+            [np.unique(np.concatenate(f)).astype(np.int32) if f else np.zeros(0, np.int32) for f in found], pa.list_(pa.int32()))}
 
     keep = min(1.0, fit_rows / (n_toxic + n_other))
     sample = labelled.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(1_000_000)) < int(keep * 1_000_000))
-    table = map_batches(sample, features, "toxic int, features array<long>").toArrow()
+    table = map_batches(sample, features, "toxic int, features array<int>").toArrow()
     lists = table.column("features").combine_chunks()
     rows = np.repeat(np.arange(len(lists)), np.diff(np.asarray(lists.offsets)))
     weights, intercept = fit_logistic(rows, np.asarray(lists.flatten()), scale[grams],
