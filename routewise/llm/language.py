@@ -194,14 +194,15 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        fit_texts: int = FIT_TEXTS) -> WordLabeller:
     """Fit on at most about `fit_texts` texts of each language, chosen by hash.
 
-    Texts and languages that are null are left out.
+    Texts and languages that are null are left out; without any other, the
+    model knows no language.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     names = sorted(counts)
     if not names:
-        raise ValueError("no text has a language")
+        return WordLabeller([], np.zeros((0, 0)), np.zeros((0, 0)))
     draw = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1_000_000))
     limit = F.create_map(*[F.lit(x) for n in names for x in (n, int(1_000_000 * fit_texts / counts[n]) + 1)])
     sample = rows.where(draw < limit[F.col("lang")]).select("text", "lang").toArrow()
@@ -214,8 +215,12 @@ def label_languages(docs: DataFrame, model: WordLabeller, id_col: str = "doc_id"
 
     One row per input row: the id, lang_pred, score and n_switches (places
     where the likeliest language changes between words).  A text that is null
-    or has no letter is `und` with score 0.  Other columns are left out.
+    or has no letter is `und` with score 0, as is every text under a model that
+    knows no language.  Other columns are left out.
     """
+    if not model.languages:
+        return docs.select(F.col(id_col).cast("long").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"),
+                           F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_switches"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = pa.array(model.languages + [UNKNOWN])
 

@@ -141,24 +141,28 @@ def _repeated_spans(dealt: DataFrame, length: int) -> DataFrame:
     return dealt.groupBy("part").applyInArrow(compare, "id long, start int, end int")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text",
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut out of every text what runs of `length` bytes share with earlier texts.
 
     Texts are UTF-8 bytes; null texts have none.  One row per input row: the
     id, n_bytes, n_removed, spans (start and end of each maximal removed run)
     and kept (the remaining bytes, joined).  Runs are judged on the input, not
     on what is left.  Rows without an id are kept whole; an id should stand
-    for one text, as spans are found by id.  Other columns are left out.
+    for one text, as spans are found by id.  The columns named in `carry` come
+    along in one column, carried; others are left out.
     """
     ship_package(docs.sparkSession)
-    texts = texts_by_id(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                        F.struct(*carry, F.lit(0).alias("_")).alias("carried"))
+    carried = texts.schema["carried"].dataType.simpleString()
     sizes = settled(texts.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sum"))
                     .where(F.col("id").isNotNull() & (F.col("n_bytes") >= length)))
     firsts = sizes.groupBy("sum").agg(F.min("id").alias("first"))
     copies = settled(sizes.join(firsts, "sum").where("id > first").select("id").distinct())
     texts_left = join_small(texts, copies, "id", "left_anti")
     total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
-    dealt = _deal(texts_left.where(F.col("id").isNotNull()), total // PARTITION_BYTES + 1, length)
+    dealt = _deal(texts_left.where(F.col("id").isNotNull()).select("id", "text"), total // PARTITION_BYTES + 1, length)
     spans = _repeated_spans(dealt, length).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
 
     def cut(batch):
@@ -179,17 +183,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 kept = b"".join(text[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(text)]))
                 rows.append((len(text), len(text) - len(kept), [{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist())], kept))
             size, removed, own, kept = zip(*rows)
-            yield {"id": part.column("id"), "n_bytes": pa.array(size, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+            yield {"id": part.column("id"), "carried": part.column("carried"), "n_bytes": pa.array(size, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                    "spans": pa.array(own, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                    "kept": pa.array(kept, pa.binary())}
 
     cleaned = map_batches(texts_left.join(spans, "id", "left"), cut,
-                          "id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary")
-    whole = join_small(texts.select("id", F.octet_length("text").cast("long").alias("n_bytes")), copies, "id").select(
-        "id", "n_bytes", F.col("n_bytes").alias("n_removed"),
+                          f"id long, carried {carried}, n_bytes long, n_removed long, "
+                          "spans array<struct<start:long,end:long>>, kept binary")
+    whole = join_small(texts.select("id", "carried", F.octet_length("text").cast("long").alias("n_bytes")), copies, "id").select(
+        "id", "carried", "n_bytes", F.col("n_bytes").alias("n_removed"),
         F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))).alias("spans"),
         F.lit(b"").alias("kept"))
-    return cleaned.unionByName(whole).withColumnRenamed("id", id_col)
+    return cleaned.unionByName(whole).withColumn("carried", F.col("carried").dropFields("_") if carry else F.lit(None)) \
+        .withColumnRenamed("id", id_col)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
