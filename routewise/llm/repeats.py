@@ -163,7 +163,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     texts_left = join_small(texts, copies, "id", "left_anti")
     total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
     dealt = _deal(texts_left.where(F.col("id").isNotNull()).select("id", "text"), total // PARTITION_BYTES + 1, length)
-    spans = _repeated_spans(dealt, length).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    spans = settled(_repeated_spans(dealt, length).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found")))
+    touched = join_small(texts_left, spans.select("id"), "id", "left_semi")
+    untouched = join_small(texts_left, spans.select("id"), "id", "left_anti")
 
     def cut(batch):
         lists = batch.column("found")
@@ -171,9 +173,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             part = batch.slice(first, 500)
             rows = []
             for text, found in zip(part.column("text").cast(pa.binary()).to_pylist(), lists.slice(first, 500)):
-                if not found.is_valid:
-                    rows.append((len(text), 0, [], text))
-                    continue
                 pairs = found.values
                 start, end = (np.asarray(pairs.field(c)).astype(np.int64) for c in ("start", "end"))
                 order = np.argsort(start, kind="stable")
@@ -187,14 +186,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                    "spans": pa.array(own, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                    "kept": pa.array(kept, pa.binary())}
 
-    cleaned = map_batches(texts_left.join(spans, "id", "left"), cut,
+    cleaned = map_batches(touched.join(spans, "id"), cut,
                           f"id long, carried {carried}, n_bytes long, n_removed long, "
                           "spans array<struct<start:long,end:long>>, kept binary")
-    whole = join_small(texts.select("id", "carried", F.octet_length("text").cast("long").alias("n_bytes")), copies, "id").select(
-        "id", "carried", "n_bytes", F.col("n_bytes").alias("n_removed"),
-        F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))).alias("spans"),
-        F.lit(b"").alias("kept"))
-    return cleaned.unionByName(whole).withColumn("carried", F.col("carried").dropFields("_") if carry else F.lit(None)) \
+    size = F.octet_length("text").cast("long")
+    every = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
+    whole = untouched.select("id", "carried", size.alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+                             F.slice(every, 1, 0).alias("spans"), F.col("text").cast("binary").alias("kept"))
+    gone = join_small(texts, copies, "id").select("id", "carried", size.alias("n_bytes"), size.alias("n_removed"),
+                                                  every.alias("spans"), F.lit(b"").alias("kept"))
+    return cleaned.unionByName(whole).unionByName(gone).withColumn("carried", F.col("carried").dropFields("_") if carry else F.lit(None)) \
         .withColumnRenamed("id", id_col)
 
 
