@@ -24,7 +24,7 @@ from routewise.llm.tasks import map_batches, settled, texts_by_id
 
 HASH_BITS = 18
 BLOCK_WORDS = 64
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 FIT_TEXTS = 600                  # texts of each language that the model is fitted on, at most
 FIT_SPANS = 12_000               # training sequences, pieced together from those texts
 SPAN_WORDS = 32

@@ -21,6 +21,7 @@ from routewise.llm.tasks import join_small, map_batches, settled, ship_package,
 
 LENGTH = 50
 ANCHOR = 8
+SLICE_BYTES = 2_000_000          # of text that is dealt at once; longer slices compress better
 PARTITION_BYTES = 4_000_000      # of text whose runs one partition sorts, on average
 
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -89,7 +90,7 @@ def _deal(texts: DataFrame, parts: int, length: int) -> DataFrame:
     """One row per slice of texts and partition, with that partition's fragments."""
     def deal(batch):
         ids = np.asarray(batch.column("id"))
-        for first, offsets, data in text_slices(batch.column("text")):
+        for first, offsets, data in text_slices(batch.column("text"), SLICE_BYTES):
             anchor, text, start, runs = fragments(offsets, data, length)
             part = (anchor % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")

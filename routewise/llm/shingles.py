@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000          # text bytes handled by one round of array operations
+SLICE_BYTES = 1_000_000          # text bytes handled by one round of array operations
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WHITE = np.zeros(256, bool)
