@@ -43,13 +43,14 @@ def ingest_sheet_lines(spark: SparkSession, data_dir: str, store_dir: str | None
         (classified.where(F.col("status").isin("blank", "bad"))
          .select("file_name", "line_no", "line", "reason").write.mode("append").parquet(f"{base}/quarantine"))
         # The registry is written last: a stop before this point re-ingests
-        # the same files under the same numbers on the next run.
+        # the same files under the same numbers, hence the same row ids.
         new_files.write.mode("append").parquet(reg_path)
         classified.unpersist()
     new_files.unpersist()
     stored = spark.read.parquet(f"{base}/attempts")
     files = lines.select("file_name").distinct()
-    return stored.join(files, "file_name", "left_semi").select(*ATTEMPT_OUT)
+    # Rows that an interrupted run had written already are there twice.
+    return stored.join(files, "file_name", "left_semi").dropDuplicates(["row_id"]).select(*ATTEMPT_OUT)
 
 
 def sheet_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

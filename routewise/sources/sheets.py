@@ -59,7 +59,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     names = F.col("_names")
     raw = {col: _field(F.col("_fields"), names, hdr) for hdr, col in HEADER_TO_COLUMN.items()}
     ts = parse_timestamp(raw["tmsp"])
-    amount_ok = raw["amount"].rlike(AMOUNT_PATTERN)
+    amount_ok = raw["amount"].rlike(AMOUNT_PATTERN) & raw["amount"].try_cast("decimal(18,2)").isNotNull()
     reason = (F.when(F.col("line_no") == 1, F.lit(None))
               .when(F.col("line") == F.col("header"), F.lit(None))
               .when(F.col("line") == "", F.lit("blank"))
@@ -79,7 +79,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", "header", "separator", "status", "reason",
         F.when(good, ts).alias("tmsp"),
         F.when(good, raw["country"]).alias("country"),
-        F.when(good, raw["amount"].cast("decimal(18,2)")).alias("amount"),
+        F.when(good, raw["amount"].try_cast("decimal(18,2)")).alias("amount"),
         F.when(good, raw["success"].cast("int")).alias("success"),
         F.when(good, raw["psp"]).alias("psp"),
         F.when(good, raw["secured_3d"].cast("int")).alias("secured_3d"),

@@ -42,3 +42,20 @@ def test_hand_lines(spark):
     assert [out[i].status for i in range(1, 10)] == ["header", "good", "bad", "bad", "bad", "bad", "blank",
                                                      "repeated_header", "bad"]
     assert out[2].country == " GERMANY " and str(out[2].amount) == "19.99" and out[2].tmsp.day == 5
+
+
+def test_oversized_amount_is_quarantined(spark):
+    # Sheet lines made up for this test.
+    from routewise.sources.sheets import classify_lines
+    header = "tmsp,country,amount,success,PSP,3D_secured,card"
+    lines = [("f", 1, header), ("f", 2, "2025-01-01 10:00:00,Austria," + "9" * 20 + ",1,UK_Card,0,Visa")]
+    rows = classify_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string")).collect()
+    assert {r.line_no: r.reason for r in rows}[2] == "bad_amount"
+
+
+def test_rows_of_an_interrupted_ingest_count_once(spark, data_dir, tmp_path):
+    from routewise.plans.sheet_jobs import ingest_sheet_lines
+    first = ingest_sheet_lines(spark, data_dir, store_dir=f"{tmp_path}/store").count()
+    stored = spark.read.parquet(f"{tmp_path}/store/attempts")
+    stored.limit(50).write.mode("append").partitionBy("file_no").parquet(f"{tmp_path}/store/attempts")
+    assert ingest_sheet_lines(spark, data_dir, store_dir=f"{tmp_path}/store").count() == first
