@@ -13,7 +13,7 @@ from routewise.functions.time import (days_since, hour_of, is_weekend, minute_fl
 from routewise.operators import attempts as A
 from routewise.operators.dims import broadcast_if_small
 from routewise.plans.common_sql import FIRST_ATTEMPTS
-from routewise.session import work_dir
+from routewise.session import data_work_dir
 from routewise.sources import store, tables
 
 
@@ -35,12 +35,11 @@ def validate_attempts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     labelled = A.validation_reasons(tables.attempts(spark, data_dir), tables.fees(spark, data_dir))
     labelled = labelled.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    base = out_dir or work_dir(spark, "validate_attempts")
-    path = f"{base.rstrip('/')}/{store.new_version_name()}"
-    labelled.write.mode("errorifexists").partitionBy("status").parquet(path + "/rows")
-    written = spark.read.parquet(path + "/rows")
-    (written.groupBy("status", "reason").count()
-     .write.mode("errorifexists").parquet(path + "/reason_counts"))
+    base = out_dir or data_work_dir(spark, data_dir, "validate_attempts")
+    path = f"{base}/rows/{store.new_version_name()}"
+    labelled.write.mode("errorifexists").partitionBy("status").parquet(path)
+    written = spark.read.parquet(path)
+    store.write_version(written.groupBy("status", "reason").count(), f"{base}/reason_counts")
     return written.select("row_id", "batch_id", "reason")
 
 
@@ -64,7 +63,7 @@ def attempts_with_fees(spark: SparkSession, data_dir: str, rejected_dir: str | N
     f = _fees(spark, data_dir).select(F.col("psp").alias("_fee_psp"), "success_fee", "failure_fee")
     joined = a.join(f, a["psp"] == f["_fee_psp"], "left")
     rejected = joined.where(F.col("_fee_psp").isNull()).select("row_id", "psp")
-    base = rejected_dir or work_dir(spark, "attempts_with_fees", "rejected")
+    base = rejected_dir or data_work_dir(spark, data_dir, "attempts_with_fees", "rejected")
     store.write_version(rejected, base)
     return (joined.where(F.col("_fee_psp").isNotNull())
             .select("row_id", "psp", "success_fee", "failure_fee", fee_charged().alias("fee_charged")))

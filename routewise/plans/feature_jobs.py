@@ -11,7 +11,7 @@ from routewise.operators import features as FE
 from routewise.operators import sampling as S
 from routewise.operators.attempts import drop_nulls, first_deliveries
 from routewise.plans.common_sql import FIRST_ATTEMPTS, PURCHASES
-from routewise.session import work_dir
+from routewise.session import data_work_dir
 from routewise.sources import store, tables
 
 
@@ -191,7 +191,7 @@ def export_features(spark: SparkSession, data_dir: str, features: list[str] | No
     if unknown:
         raise ValueError(f"not study features: {unknown}")
     df = FE.study_features(tables.attempts(spark, data_dir), tables.fees(spark, data_dir)).select("row_id", *names)
-    base = out_dir or work_dir(spark, "features")
+    base = out_dir or data_work_dir(spark, data_dir, "features")
     path = store.write_version(df, base, fmt="csv", header="true")
     return spark.read.schema(df.schema).option("header", "true").csv(path)
 

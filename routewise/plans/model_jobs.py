@@ -3,8 +3,6 @@ whole training-and-routing jobs built on it."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +15,13 @@ from routewise.operators import sampling as S
 from routewise.operators.attempts import first_deliveries
 from routewise.operators.dims import broadcast_if_small, collect_small
 from routewise.plans.score_jobs import provider_metrics_from
-from routewise.session import ensure_checkpoint_dir, work_dir
+from routewise.session import data_work_dir, ensure_checkpoint_dir
 from routewise.sources import store, tables
 
 BASE_FEATURES = ["secured_3d", "amount", "hour", "attempt_count", "country_Germany"]
 RATE = "psp_success_rate"
 
 
-def _store(spark, data_dir, name):
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_dir(spark, name, tag)
-
-
 def model_purchases(attempts: DataFrame, fees: DataFrame, seed: int = domain.SEED,
                     test_share: float = domain.TEST_SHARE) -> DataFrame:
     """Purchase model rows with a known provider and complete features,
@@ -93,7 +86,7 @@ def train_logistic_per_provider(spark: SparkSession, data_dir: str, out_dir: str
     holdout = LG.score(rows.where(F.col("is_test") & F.col("psp").isin(providers)), models)
     out = holdout.select(F.col("row_id").alias("first_row_id"), "psp", "p",
                          (F.col("p") > 0.5).cast("int").alias("prediction"))
-    base = f"{out_dir or _store(spark, data_dir, 'logistic')}/{store.new_version_name()}"
+    base = f"{out_dir or data_work_dir(spark, data_dir, 'logistic')}/{store.new_version_name()}"
     LG.save_models(spark, models, f"{base}/models", {"vocabulary": {"country": ["Germany"]}})
     provider_metrics_from(holdout.select("psp", "success", "p"), fees.select("psp")) \
         .write.mode("errorifexists").parquet(f"{base}/metrics")
@@ -131,7 +124,7 @@ def logistic_no_history_job(spark: SparkSession, data_dir: str, out_dir: str | N
     scored = LG.score(rows, eval_models, "p_eval")
     routed = route_with_models(scored, route_models, fee_rows)
     out = routed.select(F.col("row_id").alias("first_row_id"), "psp", "is_test", "p_eval", "chosen_psp", "chosen_p")
-    base = f"{out_dir or _store(spark, data_dir, 'logistic_no_history')}/{store.new_version_name()}"
+    base = f"{out_dir or data_work_dir(spark, data_dir, 'logistic_no_history')}/{store.new_version_name()}"
     holdout = scored.where("is_test AND p_eval IS NOT NULL").select("psp", "success", F.col("p_eval").alias("p"))
     provider_metrics_from(holdout, fees.select("psp")).write.mode("errorifexists").parquet(f"{base}/metrics")
     status.where(~F.col("trainable")).write.mode("errorifexists").parquet(f"{base}/skipped")
@@ -154,7 +147,7 @@ def logistic_history_job(spark: SparkSession, data_dir: str, batch: int | None =
     from routewise.operators import refresh as RF
     from routewise.sources import history as H
     from pyspark.sql import types as T
-    base = store_dir or _store(spark, data_dir, "logistic_history")
+    base = store_dir or data_work_dir(spark, data_dir, "logistic_history")
     attempts = tables.attempts(spark, data_dir)
     b = int(batch if batch is not None else attempts.agg(F.max("batch_id")).first()[0])
     batch_ids = sorted(int(r[0]) for r in attempts.where(F.col("batch_id") <= b).select("batch_id").distinct().collect())

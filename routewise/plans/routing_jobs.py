@@ -15,7 +15,7 @@ from routewise.operators import routing as RO
 from routewise.operators.attempts import drop_nulls, first_deliveries
 from routewise.operators.dims import broadcast_if_small, collect_small
 from routewise.plans.common_sql import FIRST_ATTEMPTS, ROUTED
-from routewise.session import work_dir
+from routewise.session import data_work_dir
 from routewise.sources import store, tables
 
 
@@ -110,8 +110,8 @@ def monthly_report_range(spark: SparkSession, data_dir: str, start: str = "2025-
                          out_dir: str | None = None) -> DataFrame:
     """The monthly impact report for a month range, in percent, exported.
 
-    Writes the report as CSV (with header) and as Parquet into a new
-    version folder; the newest version is the current export.
+    Writes the report as CSV (with header) and as Parquet, each as a new
+    version below a folder named for its format; the newest is current.
     """
     m = monthly_impact_frame(spark, data_dir)
     m = m.where(F.col("month").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
@@ -119,13 +119,12 @@ def monthly_report_range(spark: SparkSession, data_dir: str, start: str = "2025-
                       percent("rate_before").alias("rate_before_pct"), percent("rate_after").alias("rate_after_pct"),
                       F.bround("cost_before", 2).alias("cost_before"), F.bround("cost_after", 2).alias("cost_after"),
                       F.bround(F.col("cost_before") - F.col("cost_after"), 2).alias("saving"))
-    base = out_dir or work_dir(spark, "monthly_report")
-    version = f"{base.rstrip('/')}/{store.new_version_name()}"
+    base = out_dir or data_work_dir(spark, data_dir, "monthly_report")
     report = report.coalesce(1).cache()  # a handful of monthly rows
-    report.write.mode("errorifexists").parquet(version + "/parquet")
-    report.write.mode("errorifexists").option("header", "true").csv(version + "/csv")
+    path = store.write_version(report, f"{base}/parquet")
+    store.write_version(report, f"{base}/csv", "csv", header="true")
     report.unpersist()
-    return spark.read.parquet(version + "/parquet")
+    return spark.read.parquet(path)
 
 
 MONTHLY_REPORT_RANGE_SQL = "WITH " + _PAYMENTS_SQL + """,

@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.session import work_dir
+from routewise.session import data_work_dir
 from routewise.sources import sheets as SH
 from routewise.sources import store, tables
 
 ATTEMPT_OUT = ["file_name", "line_no", "tmsp", "country", "amount", "success", "psp", "secured_3d", "card"]
 
 
-def _default_store(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_dir(spark, "sheet_ingest", tag)
-
-
 def ingest_sheet_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Parse sheet lines into typed attempts with stable row ids.
 
@@ -28,7 +21,7 @@ def ingest_sheet_lines(spark: SparkSession, data_dir: str, store_dir: str | None
     the registry is not ingested again, so a rerun changes nothing.
     Returns the good rows of the files in ``data_dir``.
     """
-    base = store_dir or _default_store(spark, data_dir)
+    base = store_dir or data_work_dir(spark, data_dir, "sheet_ingest")
     lines = tables.sheet_lines(spark, data_dir)
     reg_path = f"{base}/registry"
     has_registry = any(n.endswith(".parquet") for n in store.list_children(spark, reg_path))

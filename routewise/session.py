@@ -3,6 +3,7 @@ the shared folder where jobs keep checkpoints and written tables."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -82,6 +83,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "routewise", *parts])
 
 
+def data_work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder below :func:`work_dir` that belongs to one input folder, so
+    that results of different data never mix."""
+    return work_dir(spark, *parts, hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12])
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder below :func:`work_dir` for one run."""
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])
