@@ -68,6 +68,13 @@ def roc_auc(scored: DataFrame, groups: list[str], label: str = "success", p: str
     return auc_from_counts(score_counts(scored, groups, label, p), groups, p)
 
 
+def holdout_quality(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows, confusion counts, accuracy, exact ROC area and mean probability per group."""
+    conf = with_rates(confusion(scored, groups)).select(*groups, "n", "tn", "fp", "fn", "tp", "accuracy")
+    means = scored.groupBy(*groups).agg(F.avg("p").alias("mean_p"), F.avg("success").alias("observed_rate"))
+    return conf.join(roc_auc(scored, groups).select(*groups, "auc"), groups).join(means, groups)
+
+
 def pr_curve(scored: DataFrame, groups: list[str], label: str = "success", p: str = "p") -> DataFrame:
     """One (threshold, precision, recall) point per distinct score per group
     with at least one positive, plus the end point (null, 1, 0)."""

@@ -3,19 +3,24 @@ whole training-and-routing jobs built on it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from routewise import domain
 from routewise.functions import routing as R
 from routewise.models import logistic as LG
-from routewise.models.selection import LOGISTIC_GRID, fit_chosen, tune
+from routewise.models.selection import fit_chosen, score_held_out, tune
 from routewise.operators import features as FE
+from routewise.operators import metrics as M
+from routewise.operators import refresh as RF
 from routewise.operators import sampling as S
-from routewise.operators.attempts import first_deliveries
 from routewise.operators.dims import broadcast_if_small, collect_small
 from routewise.plans.score_jobs import provider_metrics_from
 from routewise.session import data_work_dir, ensure_checkpoint_dir
+from routewise.sources import history as H
 from routewise.sources import store, tables
 
 BASE_FEATURES = ["secured_3d", "amount", "hour", "attempt_count", "country_Germany"]
@@ -135,55 +140,89 @@ def logistic_no_history_job(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(f"{base}/routed")
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test success models month by month, each fitted on earlier months only.
+
+    One row per month and provider with purchases to test and at least two of
+    each outcome before it.  All models are fitted together: a month is a fold
+    and each model trains on the folds before its own.
+    """
+    fees = tables.fees(spark, data_dir)
+    p = FE.purchase_features(tables.attempts(spark, data_dir), fees).where("secured_3d IS NOT NULL")
+    ensure_checkpoint_dir(spark)
+    month = F.year("minute") * 12 + F.month("minute") - 1
+    rows = p.join(broadcast_if_small(fees.select("psp").distinct()), "psp") \
+        .select("psp", "success", month.cast("int").alias("fold"), *BASE_FEATURES).checkpoint()
+    before = Window.partitionBy("psp").orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
+    monthly = rows.groupBy("psp", "fold").agg(F.count("*").alias("n"), F.sum("success").alias("s"))
+    monthly = monthly.select("psp", "fold", F.sum("n").over(before).alias("train_rows"),
+                             F.sum("s").over(before).alias("_s"), F.col("n").alias("test_rows"),
+                             (F.col("s") / F.col("n")).alias("test_rate"))
+    tested = monthly.where("_s >= 2 AND train_rows - _s >= 2").withColumn("train_rate", F.col("_s") / F.col("train_rows"))
+    tested = tested.checkpoint()  # one row per month and provider
+    models = [LG.LogisticModel(r["psp"], r["fold"], 0, 1.0, "l2", list(BASE_FEATURES)) for r in tested.collect()]
+    if not models:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    LG.fit(rows, BASE_FEATURES, models, trains_on=operator.lt)
+    scored = score_held_out(rows, BASE_FEATURES, models).select("psp", "k", "success", "p")
+    # The model's psp column is the row's: the join is on equality.
+    auc = M.roc_auc(scored, ["psp", "k"])
+    means = scored.groupBy("psp", "k").agg(F.avg("p").alias("mean_p"))
+    x = tested.withColumnRenamed("fold", "k").join(auc, ["psp", "k"]).join(means, ["psp", "k"])
+    first_day = F.make_date(F.floor(F.col("k") / 12).cast("int"), F.pmod("k", F.lit(12)) + 1, F.lit(1))
+    return x.select(first_day.alias("month"), "psp", "train_rows", "train_rate", "test_rows", "test_rate",
+                    F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("auc")).alias("auc"), "mean_p")
+
+
+BACKTEST_SCHEMA = ("month date, psp string, train_rows long, train_rate double, test_rows long, test_rate double, "
+                   "auc double, mean_p double")
+
+
 def logistic_history_job(spark: SparkSession, data_dir: str, batch: int | None = None,
                          store_dir: str | None = None) -> DataFrame:
-    """Append batch B to the history, apply the drift gate, and only then
-    refit per-provider logistic models and route all purchases.
+    """Append batch B to the history, let the drift gate decide on a refit,
+    then evaluate the per-provider logistic models and route all purchases.
 
-    The gate decision is written before any fit; models are saved only when
-    the gate opens.  A rerun for the same batch reuses the stored decision
-    and adds no second history copy.
+    The gate decision is written before any fit.  Models are fitted when the
+    gate opens or none are saved from an earlier batch; otherwise the newest
+    saved ones stay in use.  A rerun for the same batch reuses the stored
+    decision and models and adds no second history copy.
     """
-    from routewise.operators import refresh as RF
-    from routewise.sources import history as H
-    from pyspark.sql import types as T
     base = store_dir or data_work_dir(spark, data_dir, "logistic_history")
     attempts = tables.attempts(spark, data_dir)
     b = int(batch if batch is not None else attempts.agg(F.max("batch_id")).first()[0])
     batch_ids = sorted(int(r[0]) for r in attempts.where(F.col("batch_id") <= b).select("batch_id").distinct().collect())
     H.apply_batches(spark, attempts, f"{base}/history", batch_ids)
     hist = H.read_history(spark, f"{base}/history").where(F.col("batch_id") <= b)
-    gate_schema = T.StructType([T.StructField("psp", T.StringType()), T.StructField("old_rate", T.DoubleType()),
-                                T.StructField("new_rate", T.DoubleType()), T.StructField("change", T.DoubleType()),
-                                T.StructField("retrain", T.BooleanType()), T.StructField("any_retrain", T.BooleanType()),
-                                T.StructField("batch", T.LongType())])
     gate_dir = f"{base}/gate"
     store.write_steps(RF.rate_drift(hist, b).withColumn("batch", F.lit(b).cast("long")), gate_dir, "batch", [b])
-    gate = store.read_steps(spark, gate_dir, "batch", gate_schema).where(F.col("batch") == b).drop("batch").cache()
-    retrain = bool(gate.agg(F.coalesce(F.bool_or("any_retrain"), F.lit(False))).first()[0])
-    out = gate.select("psp", "old_rate", "new_rate", F.lit(retrain).alias("retrained"))
-    if not retrain:
-        return out.select("*", F.lit(None).cast("long").alias("holdout_rows"),
-                          F.lit(None).cast("double").alias("holdout_auc"),
-                          F.lit(None).cast("double").alias("routed_share"))
+    gate = store.read_steps(spark, gate_dir, "batch", GATE_SCHEMA).where(F.col("batch") == b).cache()
+    retrain = bool(gate.agg(F.bool_or("any_retrain")).first()[0])
     fees = tables.fees(spark, data_dir)
-    rows = model_purchases(hist, fees)
-    # Rate feature of this job: the provider's mean success over the attempts so far.
     rates = hist.where(F.col("psp").isNotNull()).groupBy("psp").agg(F.avg("success").alias("_r"))
-    rows = rows.join(broadcast_if_small(rates), "psp", "left").withColumn(RATE, F.col("_r")).drop("_r")
-    providers, _ = trainable(rows, fees)
-    _, models = train_logistic(rows, providers, BASE_FEATURES + [RATE])
-    models_dir = f"{base}/models/batch={b}"
-    if not store.exists(spark, models_dir + "/_SUCCESS"):
-        LG.save_models(spark, models, models_dir)
-    from routewise.operators import metrics as M
-    holdout = LG.score(rows.where(F.col("is_test") & F.col("psp").isin(providers)), models)
-    auc = M.roc_auc(holdout, ["psp"]).select("psp", F.col("auc").alias("holdout_auc"))
-    n_hold = holdout.groupBy("psp").agg(F.count("*").alias("holdout_rows"))
+    rows = model_purchases(hist, fees).join(broadcast_if_small(rates), "psp", "left").withColumn(RATE, F.col("_r")).drop("_r")
+    saved = {int(name.split("=")[1]) for name in store.list_children(spark, f"{base}/models")
+             if store.exists(spark, f"{base}/models/{name}/_SUCCESS")}
+    earlier = [k for k in saved if k < b]
+    if b in saved or (earlier and not retrain):
+        models = LG.load_models(spark, f"{base}/models/batch={b if b in saved else max(earlier)}")
+    else:
+        providers, _ = trainable(rows, fees)
+        _, models = train_logistic(rows, providers, BASE_FEATURES + [RATE])
+        LG.save_models(spark, models, f"{base}/models/batch={b}")
+    holdout = LG.score(rows.where(F.col("is_test") & F.col("psp").isin([m.psp for m in models])), models)
+    quality = M.holdout_quality(holdout.select("psp", "success", "p"), ["psp"]) \
+        .select("psp", F.col("n").alias("holdout_rows"), F.col("auc").alias("holdout_auc"))
     fee_rows = collect_small(fees.select("psp", "priority"), what="psp_fees")
-    routed = route_with_models(rows, models, fee_rows)
-    share = routed.groupBy("chosen_psp").agg(F.count("*").alias("_n")) \
-        .select(F.col("chosen_psp").alias("psp"), (F.col("_n") / routed.agg(F.count("*")).scalar()).alias("routed_share"))
-    res = (out.join(n_hold, "psp", "left").join(auc, "psp", "left").join(share, "psp", "left")
-           .withColumn("routed_share", F.coalesce("routed_share", F.lit(0.0))))
-    return res.select("psp", "old_rate", "new_rate", "retrained", "holdout_rows", "holdout_auc", "routed_share")
+    routed = route_with_models(rows, models, fee_rows).groupBy("chosen_psp").agg(F.count("*").alias("_n"))
+    share = routed.select(F.col("chosen_psp").alias("psp"),
+                          (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("routed_share"))
+    out = (gate.join(quality, "psp", "left").join(share, "psp", "left")
+           .select("psp", "old_rate", "new_rate", F.lit(retrain).alias("retrained"), "holdout_rows", "holdout_auc",
+                   F.coalesce("routed_share", F.lit(0.0)).alias("routed_share")))
+    return spark.read.parquet(store.write_version(out, f"{base}/results"))
+
+
+GATE_SCHEMA = T.StructType([T.StructField("psp", T.StringType()), T.StructField("old_rate", T.DoubleType()),
+                            T.StructField("new_rate", T.DoubleType()), T.StructField("any_retrain", T.BooleanType()),
+                            T.StructField("batch", T.LongType())])

@@ -136,6 +136,39 @@ SELECT month, label, round_even(rb * 100, 2) AS rate_before_pct, round_even(ra *
 FROM m WHERE month BETWEEN DATE '2025-03-01' AND DATE '2025-08-01'"""
 
 
+def dashboard_report(spark: SparkSession, data_dir: str, seconds_each: int = 30, out_dir: str | None = None) -> DataFrame:
+    """The monthly impact report without gaps, with the working time saved.
+
+    A month without payments between the first and the last one has 0
+    payments and no rates.  The report is exported as one CSV file with a
+    header, months in order; the newest version is current.
+    """
+    impact = monthly_impact_frame(spark, data_dir).cache()
+    months = impact.agg(F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month")).alias("months"))
+    x = months.select(F.explode("months").alias("month")).join(impact.drop("label"), "month", "left")
+    payments = F.coalesce(F.col("payments"), F.lit(0)).cast("long")
+    report = x.select("month", month_label("month").alias("label"), payments.alias("payments"), "rate_before",
+                      "rate_after", "cost_before", "cost_after",
+                      (payments * seconds_each / 3600.0).alias("hours_saved"))
+    report = report.coalesce(1).sortWithinPartitions("month")  # one row per month
+    base = out_dir or data_work_dir(spark, data_dir, "dashboard_report")
+    path = store.write_version(report, f"{base}/parquet")
+    stored = spark.read.parquet(path).orderBy("month")
+    store.write_version(stored.coalesce(1), f"{base}/csv", "csv", header="true")
+    impact.unpersist()
+    return stored
+
+
+DASHBOARD_REPORT_SQL = "WITH " + _PAYMENTS_SQL + """,
+m AS (SELECT CAST(date_trunc('month', tmsp) AS DATE) AS month, count(*) AS payments, avg(success) AS rate_before,
+             avg(p_chosen) AS rate_after, avg(observed_fee) AS cost_before, avg(expected_fee) AS cost_after
+      FROM pay WHERE tmsp IS NOT NULL GROUP BY 1),
+spine AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m)
+SELECT month, strftime(month, '%b %Y') AS label, coalesce(payments, 0) AS payments, rate_before, rate_after,
+       cost_before, cost_after, coalesce(payments, 0) * 30 / 3600.0 AS hours_saved
+FROM spine LEFT JOIN m USING (month)"""
+
+
 def time_saved(spark: SparkSession, data_dir: str, seconds_each: int = 30) -> DataFrame:
     """Manual routing effort avoided per month: seconds_each per routed payment."""
     ids = tables.scores(spark, data_dir).select("row_id").distinct()

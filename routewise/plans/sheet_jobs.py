@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routewise.functions.time import minute_floor
+from routewise.operators import routing as RO
+from routewise.operators.dims import collect_small
 from routewise.session import data_work_dir
 from routewise.sources import sheets as SH
 from routewise.sources import store, tables
@@ -46,6 +49,29 @@ def ingest_sheet_lines(spark: SparkSession, data_dir: str, store_dir: str | None
     return stored.join(files, "file_name", "left_semi").dropDuplicates(["row_id"]).select(*ATTEMPT_OUT)
 
 
+def sheet_routing_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Parse the exported sheets, merge retries into purchases and route each
+    purchase by the linear success models, on the values of its first line.
+
+    The lines go through the store of ``ingest_sheet_lines``, which also keeps
+    the quarantine; the routed purchases are a new version below ``routed``.
+    """
+    base = store_dir or data_work_dir(spark, data_dir, "sheet_routing")
+    lines = ingest_sheet_lines(spark, data_dir, f"{base}/ingest")
+    first = F.min_by(F.struct("file_name", "line_no", "psp", "tmsp", "secured_3d", "card"),
+                     F.struct("file_name", "line_no"))
+    purchases = (lines.groupBy(minute_floor("tmsp").alias("minute"), "country", "amount")
+                 .agg(first.alias("first"), F.count("*").alias("attempt_count"), F.max("success").alias("success"))
+                 .select("minute", "country", "amount", "attempt_count", "success", "first.*"))
+    models = RO.load_linear_models(tables.weights(spark, data_dir))
+    fee_rows = collect_small(tables.fees(spark, data_dir).select("psp", "priority"), what="psp_fees")
+    scores = RO.score_array(models, RO.attempt_inputs())
+    routed = RO.route_candidates(purchases.withColumn("candidates", RO.with_priorities(scores, fee_rows)))
+    path = store.write_version(routed.select("minute", "country", "amount", "file_name", "line_no", "psp",
+                                             "attempt_count", "success", "chosen_psp", "chosen_p"), f"{base}/routed")
+    return spark.read.parquet(path)
+
+
 def sheet_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: header, separator and counts of good, blank, repeated-header and bad lines."""
     return SH.file_audit(SH.classify_lines(tables.sheet_lines(spark, data_dir)))
