@@ -104,3 +104,9 @@ SELECT file_name, max(header) AS header, max(sep) AS separator, count(*) AS line
        count(*) FILTER (WHERE status = 'repeated_header') AS repeated_headers,
        count(*) FILTER (WHERE status = 'bad') AS bad, min(line_no) FILTER (WHERE status = 'bad') AS first_bad_line
 FROM c GROUP BY file_name"""
+
+SHEET_PURCHASES_SQL = "WITH good AS (" + INGESTED_ATTEMPTS_SQL + """)
+SELECT date_trunc('minute', tmsp) AS minute, country, amount,
+       arg_min(file_name, (file_name, line_no)) AS file_name, arg_min(line_no, (file_name, line_no)) AS line_no,
+       arg_min(psp, (file_name, line_no)) AS psp, count(*) AS attempt_count, max(success) AS success
+FROM good GROUP BY 1, 2, 3"""

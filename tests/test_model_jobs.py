@@ -1,12 +1,11 @@
-import pytest
 from pyspark.sql import functions as F
 
 from routewise.plans import boosted_jobs as BJ
-from routewise.plans import history_jobs as HJ
 from routewise.plans import kernel_jobs as KJ
 from routewise.plans import model_jobs as MJ
 from routewise.plans import tree_jobs as TJ
 from routewise.session import fresh_dir
+from routewise.sources import store
 
 
 def _one_chosen(table, key_order):
@@ -44,18 +43,30 @@ def test_logistic_no_history_routes_every_purchase(spark, data_dir):
 
 def test_logistic_history_job_gate_and_rerun(spark, data_dir):
     where = fresh_dir(spark, "t_lh")
-    closed = MJ.logistic_history_job(spark, data_dir, store_dir=where)
-    assert closed.where("retrained").count() == 0
-    log = HJ.refresh_decisions(spark, data_dir, store_dir=fresh_dir(spark, "t_lh_log"))
-    fired = [r.batch_id for r in log.where("drift").select("batch_id").distinct().orderBy("batch_id").collect()]
-    b = fired[len(fired) // 2]
-    where = fresh_dir(spark, "t_lh2")
-    first = MJ.logistic_history_job(spark, data_dir, batch=b, store_dir=where)
-    again = MJ.logistic_history_job(spark, data_dir, batch=b, store_dir=where)
-    assert sorted(first.select("psp", "retrained").collect()) == sorted(again.select("psp", "retrained").collect())
-    opened = first.where("retrained")
-    if opened.count():
-        assert abs(opened.agg(F.sum("routed_share")).first()[0] - 1.0) < 1e-9
+    last = spark.read.parquet(f"{data_dir}/payment_attempts.parquet").agg(F.max("batch_id")).first()[0]
+    first = MJ.logistic_history_job(spark, data_dir, batch=last - 1, store_dir=where)
+    again = MJ.logistic_history_job(spark, data_dir, batch=last - 1, store_dir=where)
+    assert sorted(first.collect()) == sorted(again.collect())
+    newest = MJ.logistic_history_job(spark, data_dir, batch=last, store_dir=where)
+    # The gate stays closed, so the models of the batch before route this one too.
+    assert newest.where("retrained").count() == 0
+    assert [n for n in store.list_children(spark, f"{where}/models")] == [f"batch={last - 1}"]
+    assert abs(newest.agg(F.sum("routed_share")).first()[0] - 1.0) < 1e-9
+
+
+def test_backtest_ignores_later_months(spark, data_dir, tmp_path):
+    whole = {(r.month, r.psp): r for r in MJ.walk_forward_backtest(spark, data_dir).collect()}
+    for name in ("payment_attempts", "psp_fees"):
+        x = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        if name == "payment_attempts":
+            x = x.where("tmsp < timestamp_ntz'2025-07-01 00:00:00'")
+        x.write.parquet(f"{tmp_path}/{name}.parquet")
+    half = MJ.walk_forward_backtest(spark, str(tmp_path)).collect()
+    assert half and {r.month.month for r in half} <= set(range(2, 7))
+    for r in half:
+        same = whole[(r.month, r.psp)]
+        assert (r.train_rows, r.test_rows) == (same.train_rows, same.test_rows)
+        assert abs(r.mean_p - same.mean_p) < 1e-6
 
 
 def test_tune_tree_depths(spark, data_dir):
@@ -75,8 +86,11 @@ def test_tree_routing_scores_laws(spark, data_dir):
         assert abs(r.mp - r.rate) < 1e-9
 
 
-def test_boosted_gate_closed_by_default(spark, data_dir):
-    assert BJ.boosted_trees_per_provider(spark, data_dir, out_dir=fresh_dir(spark, "t_gb")).count() == 0
+def test_boosted_gates(spark, data_dir):
+    where = fresh_dir(spark, "t_gb")
+    last = spark.read.parquet(f"{data_dir}/payment_attempts.parquet").agg(F.max("batch_id")).first()[0]
+    assert BJ.boosted_trees_per_provider(spark, data_dir, batch=last, out_dir=where).count() == 0
+    assert BJ.boosted_routing_job(spark, data_dir, minimum_purchases=10 ** 9, out_dir=where).count() == 0
 
 
 def test_kernel_holdout_probabilities(spark, data_dir):

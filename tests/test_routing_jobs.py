@@ -10,6 +10,7 @@ CASES = [
     (J.routing_summary, J.ROUTING_SUMMARY_SQL),
     (J.monthly_impact, J.MONTHLY_IMPACT_SQL),
     (J.monthly_report_range, J.MONTHLY_REPORT_RANGE_SQL),
+    (J.dashboard_report, J.DASHBOARD_REPORT_SQL),
     (J.time_saved, J.TIME_SAVED_SQL),
     (J.routing_agreement, J.ROUTING_AGREEMENT_SQL),
     (J.score_all_providers, J.SCORED_ALL_PROVIDERS_SQL),
@@ -99,3 +100,14 @@ def test_regret_is_never_negative_and_vanishes_at_zero_tolerance(spark, data_dir
     assert rows and all(r.mean_regret >= 0 and r.max_regret >= 0 for r in rows)
     strict = J.routing_regret(spark, data_dir, tolerance=0.0).collect()
     assert all(r.moved_from_best == 0 and r.max_regret == 0 for r in strict)
+
+
+def test_dashboard_report_fills_months_without_payments(spark, data_dir, tmp_path):
+    for name in ("payment_attempts", "provider_scores", "psp_fees"):
+        x = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        if name == "payment_attempts":
+            x = x.where("month(tmsp) NOT IN (4, 5)")
+        x.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = J.dashboard_report(spark, str(tmp_path)).collect()
+    assert [r.month.month for r in rows] == list(range(1, 13))
+    assert [(r.payments, r.rate_before, r.hours_saved) for r in rows[3:5]] == [(0, None, 0.0)] * 2

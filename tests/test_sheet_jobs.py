@@ -59,3 +59,13 @@ def test_rows_of_an_interrupted_ingest_count_once(spark, data_dir, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/store/attempts")
     stored.limit(50).write.mode("append").partitionBy("file_no").parquet(f"{tmp_path}/store/attempts")
     assert ingest_sheet_lines(spark, data_dir, store_dir=f"{tmp_path}/store").count() == first
+
+
+def test_routed_sheet_purchases_cover_every_good_line(spark, data_dir):
+    where = fresh_dir(spark, "test_sheet_routing")
+    routed = J.sheet_routing_job(spark, data_dir, store_dir=where)
+    assert_same(routed.select("minute", "country", "amount", "file_name", "line_no", "psp", "attempt_count", "success"),
+                duck(data_dir), J.SHEET_PURCHASES_SQL)
+    assert routed.where("chosen_psp IS NULL").count() == 0
+    again = J.sheet_routing_job(spark, data_dir, store_dir=where)
+    assert again.exceptAll(routed).count() == 0 and again.count() == routed.count()
