@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import types as T
 
@@ -52,3 +53,31 @@ def test_removed_bytes_are_those_of_all_runs(spark, monkeypatch, part_bytes):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
+
+
+@pytest.mark.parametrize("text", [b"-" * 100_000, b"- " * 50_000, b"0" * 70_000 + b" " * 30_000])
+def test_uniform_text_does_not_grow(text):
+    _, _, _, runs = repeats.fragments(np.array([0, len(text)]), np.frombuffer(text, np.uint8), 50)
+    assert runs.sum() == len(text) - 49 and (runs + 49).sum() < 1.1 * len(text)
+
+
+def test_common_passage_is_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PARTITION_BYTES", 20_000)
+    rng = random.Random(4)
+    common = "".join(rng.choices("abcdefgh ", k=70))
+    texts = {i: "".join(rng.choices("abcdefgh ", k=200)) + common + "".join(rng.choices("abcdefgh ", k=rng.randint(0, 60)))
+             for i in rng.sample(range(100_000), 3000)}
+    texts[100_001] = "=" * 30_000
+    docs = spark.createDataFrame([(i, t, "", 0) for i, t in texts.items()], DOCS)
+    named = docs.selectExpr("doc_id as id", "text")
+    parts = sum(map(len, texts.values())) // 20_000 + 1
+    dealt, shared = repeats._deal(named, parts, 50)
+    assert shared
+    dealt = dealt.select("part", "runs", "n").collect()
+    runs = np.zeros(parts)
+    for r in dealt:
+        runs[r.part] += repeats._unpack(bytes(r.runs), r.n, "<u2").sum(dtype=np.int64)
+    assert runs.max() < 4 * runs.mean()
+    want = brute({i: t.encode() for i, t in texts.items()}, 50)
+    for r in repeats.remove_repeats(docs).collect():
+        assert (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) == want[r.doc_id]
