@@ -21,6 +21,7 @@ from routewise.session import fresh_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LANGUAGE_SCORE = 0.4             # mean word probability below which no language holds
+PASSAGE_BYTES = 100              # shorter passages are common phrases
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -39,14 +40,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; drop what is left empty.
-
-    A cut may split a character; its remaining bytes are dropped as well.
-    """
-    cleaned = remove_repeats(docs, carry=("lang", "source")).where("n_removed < n_bytes or n_bytes = 0")
-    text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(
-        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    return (cleaned.select("doc_id", text.alias("text"), "carried.lang", "carried.source")
+    """Cut passages that an earlier document has, in whole words; drop what is left empty."""
+    cleaned = remove_repeats(docs, PASSAGE_BYTES, carry=("lang", "source"), whole_words=True).where("n_removed < n_bytes or n_bytes = 0")
+    return (cleaned.select("doc_id", F.col("kept").cast("string").alias("text"), "carried.lang", "carried.source")
             .withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
 
 

@@ -216,14 +216,31 @@ def _across_partitions(found: DataFrame) -> DataFrame:
     return found.where("run is null").unionByName(later.select(found.columns))
 
 
+def at_words(text: bytes, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Narrow spans to whole words, each with the white space after it.
+
+    Words end at white space; a Chinese or Japanese character is a word.
+    """
+    data = np.frombuffer(text, np.uint8)
+    white, lead = np.isin(data, [9, 10, 11, 12, 13, 32]), (data & 0xC0) != 0x80
+    single = (lead & (((data >= 0xE3) & (data <= 0xE9)) | (data == 0xF0)))[np.maximum.accumulate(np.where(lead, np.arange(len(data)), 0))]
+    apart = white | single
+    border = np.concatenate([[True], lead[1:] & (apart[1:] | apart[:-1]), [True]])
+    ends, begins = np.flatnonzero(border), np.flatnonzero(border & ~np.append(white, False))
+    start = begins[np.searchsorted(begins, start)]
+    end = begins[np.searchsorted(begins, ends[np.searchsorted(ends, end, "right") - 1])]
+    return start[start < end], end[start < end]
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text",
-                   carry: tuple[str, ...] = ()) -> DataFrame:
+                   carry: tuple[str, ...] = (), whole_words: bool = False) -> DataFrame:
     """Cut out of every text what runs of `length` bytes share with earlier texts.
 
     Texts are UTF-8 bytes; null texts have none.  One row per input row: the
     id, n_bytes, n_removed, spans (start and end of each maximal removed run)
     and kept (the remaining bytes, joined).  Runs are judged on the input, not
-    on what is left.  Rows without an id are kept whole; an id should stand
+    on what is left.  With `whole_words`, words that a run covers in part stay.
+    Rows without an id are kept whole; an id should stand
     for one text, as spans are found by id.  The columns named in `carry` come
     along in one column, carried; others are left out.
     """
@@ -256,6 +273,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 start, end = start[order], np.minimum(np.maximum.accumulate(end[order]), len(text))
                 new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
                 start, end = start[new], end[np.append(new[1:], len(end)) - 1]
+                if whole_words:
+                    start, end = at_words(text, start, end)
                 kept = b"".join(text[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(text)]))
                 rows.append((len(text), len(text) - len(kept), [{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist())], kept))
             size, removed, own, kept = zip(*rows)

@@ -49,3 +49,13 @@ def test_empty_documents_pass_every_stage(spark, tmp_path):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).count() == 0
+
+
+def test_only_long_passages_are_cut_in_whole_words(spark):
+    phrase = "as everybody in the whole town already knew by that time"
+    passage = "the river rose over the old bridge in the night and took the mill, the boats and both of the long wooden piers with it"
+    rows = [(1, f"First {phrase} it rained. Xa{passage} yes"), (2, f"Second {phrase} it snowed."), (3, f"Before this Xb{passage} no more"),
+            (4, "漢字" + "春夏秋冬東西南北" * 5 + "山"), (5, "仮名" + "春夏秋冬東西南北" * 5 + "川")]
+    docs = spark.createDataFrame([(i, t, "x", "s", len(t), "") for i, t in rows], SCHEMA)
+    out = {r.doc_id: r.text for r in corpus_pipeline.new_passages(spark, docs, "").collect()}
+    assert out == dict(rows) | {3: "Before this Xbthe no more", 5: "仮名川"}
