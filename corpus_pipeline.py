@@ -20,7 +20,7 @@ from routewise.llm.tasks import join_small, settled
 from routewise.session import fresh_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-LANGUAGE_SCORE = 0.4             # mean word probability below which no language holds
+LANGUAGE_SCORE = 0.4             # mean of the words' best probabilities below which they are of no known language
 PASSAGE_BYTES = 100              # shorter passages are common phrases
 
 
@@ -29,9 +29,16 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter or without a prevailing language."""
-    labelled = label_languages(docs, fit_language_model(docs))
-    return _without(docs, labelled.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LANGUAGE_SCORE)))
+    """Drop documents without a letter or whose words are of no known language.
+
+    Texts may switch languages.  If no document names its language, none is
+    known, and only those without a letter are dropped.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.expr(r"text rlike '\\p{L}'")).select(COLUMNS)
+    labelled = label_languages(docs, model)
+    return _without(docs, labelled.where((F.col("lang_pred") == UNKNOWN) | (F.col("word_score") < LANGUAGE_SCORE)))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -213,14 +213,15 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def label_languages(docs: DataFrame, model: WordLabeller, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Language of every whole text, with the mean probability of its words.
 
-    One row per input row: the id, lang_pred, score and n_switches (places
-    where the likeliest language changes between words).  A text that is null
+    One row per input row: the id, lang_pred, score, n_switches (places where
+    the likeliest language changes between words) and word_score (the mean of
+    each word's largest probability, whichever language that is).  A text that is null
     or has no letter is `und` with score 0, as is every text under a model that
     knows no language.  Other columns are left out.
     """
     if not model.languages:
         return docs.select(F.col(id_col).cast("long").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"),
-                           F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_switches"))
+                           F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_switches"), F.lit(0.0).alias("word_score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = pa.array(model.languages + [UNKNOWN])
 
@@ -232,16 +233,19 @@ def label_languages(docs: DataFrame, model: WordLabeller, id_col: str = "doc_id"
             words = own.probabilities(own.emissions(*word_features(data, starts, ends)), bounds)
             sums = np.concatenate([np.zeros((1, words.shape[1])), np.cumsum(words, 0)])
             mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)[:, None]
+            best = np.concatenate([[0], np.cumsum(words.max(1))])
+            best = (best[bounds[1:]] - best[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
             top = words.argmax(1) if len(words) else np.zeros(0, int)
             change = np.concatenate([[0, 0], np.cumsum(top[1:] != top[:-1])])[:len(top) + 1]
             inner = np.where(np.diff(bounds) > 0, change[bounds[1:]] - change[np.minimum(bounds[:-1] + 1, len(top))], 0)
             known = lettered[first:first + len(mean)]
             yield {"id": batch.column("id").slice(first, len(mean)),
                    "lang_pred": names.take(pa.array(np.where(known, mean.argmax(1), len(names) - 1))),
-                   "score": np.where(known, np.clip(mean.max(1), 0, 1), 0.0), "n_switches": np.where(known, inner, 0)}
+                   "score": np.where(known, np.clip(mean.max(1), 0, 1), 0.0), "n_switches": np.where(known, inner, 0),
+                   "word_score": np.where(known, np.clip(best, 0, 1), 0.0)}
 
     rows = texts_by_id(docs, id_col, text_col).withColumn("lettered", F.coalesce(F.expr(r"text rlike '\\p{L}'"), F.lit(False)))
-    return map_batches(rows, label, "id long, lang_pred string, score double, n_switches long").withColumnRenamed("id", id_col)
+    return map_batches(rows, label, "id long, lang_pred string, score double, n_switches long, word_score double").withColumnRenamed("id", id_col)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -59,3 +59,17 @@ def test_only_long_passages_are_cut_in_whole_words(spark):
     docs = spark.createDataFrame([(i, t, "x", "s", len(t), "") for i, t in rows], SCHEMA)
     out = {r.doc_id: r.text for r in corpus_pipeline.new_passages(spark, docs, "").collect()}
     assert out == dict(rows) | {3: "Before this Xbthe no more", 5: "仮名川"}
+
+
+def test_unlabelled_and_mixed_texts_stay(spark):
+    rng = random.Random(5)
+    sounds = {"xa": "ka lo mi tu", "xb": "schrö pfen gust elch", "xc": "vyz dwo qin jub"}
+
+    def words(lang, n):
+        return " ".join("".join(rng.choices(sounds[lang].split(), k=3)) for _ in range(n))
+
+    rows = [(i, words(lang, 40), lang) for i, lang in enumerate(list(sounds) * 40)]
+    rows += [(500, " ".join(words(lang, 30) for lang in sounds), None), (501, "12 ... 7", None), (502, None, None)]
+    for labelled in (True, False):
+        docs = spark.createDataFrame([(i, t, lang if labelled else None, "s", 0, "") for i, t, lang in rows], SCHEMA)
+        assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(range(120)) | {500}
