@@ -84,3 +84,16 @@ def texts_by_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def join_small(df: DataFrame, other: DataFrame, on: str, how: str = "inner", rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join with a narrow table, broadcast only if it has at most `rows` rows."""
     return df.join(F.broadcast(other) if other.count() <= rows else other, on, how)
+
+
+def join_copies(rows: DataFrame, groups: DataFrame, key: str, copies: str) -> DataFrame:
+    """Join each row with its group's values, where one group may hold many rows.
+
+    `copies` names the column of `groups` with its number of rows.  At most a
+    thousand groups hold over a thousandth of all rows; they are broadcast, so
+    that no task gets all rows of one group.
+    """
+    limit = F.lit((groups.agg(F.sum(copies)).first()[0] or 0) / 1000)
+    large = F.broadcast(groups.where(F.col(copies) > limit))
+    others = rows.join(large.select(key), key, "left_anti").join(groups.where(F.col(copies) <= limit), key)
+    return rows.join(large, key).unionByName(others)
