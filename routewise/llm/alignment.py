@@ -13,10 +13,11 @@ the words it has met.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from operator import add
 
 import numpy as np
@@ -27,11 +28,15 @@ from pyspark.sql import functions as F
 from routewise.llm.tasks import join_copies, map_batches, settled, texts_by_id
 from routewise.session import fresh_dir
 
-SLICE_BYTES = 2_000_000
-MEMO_WORDS = 200_000             # aligned words that a worker keeps
+SLICE_BYTES = 1_000_000
+MEMO_WORDS = 300_000             # aligned words that a worker keeps
+LONG_WORD = 10_000
 HEAD_PAIRS = 1_000_000           # most frequent id pairs that every task holds; the others are joined
 ID_BITS = 20                     # of a token id
 
+#: How byte-level tokenizers cut texts before they merge bytes.
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "▁"                 # how the piece vocabulary writes a space
 _RAGGED = re.compile(r"\A | (?:\s|\Z)")
 _BETWEEN_WORDS = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -66,49 +71,65 @@ class WordAligner:
     """Aligns texts under a byte-level and a piece vocabulary."""
 
     def __init__(self, tokenizer: str, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"       # tasks share the machine's cores already
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.first = Tokenizer.from_str(tokenizer)
-        self.first.encode_special_tokens = True
-        self.first.no_truncation()
-        self.first.no_padding()
+        from tiktoken import Encoding
+
+        first = json.loads(tokenizer)
+        vocabulary, merges = first["model"]["vocab"], first["model"]["merges"]
+        if first["normalizer"] or first["pre_tokenizer"] != BYTE_LEVEL or any(
+                vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] != 256 + i for i, m in enumerate(merges)):
+            raise ValueError("this tokenizer is no plain byte-level BPE with ids in the order of its merges")
+        ranks = {_byte_level_bytes(t): i for t, i in vocabulary.items() if i < 256 + len(merges)}
+        self.first = Encoding("first", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
+        self.source, self.patient = tokenizer, None
         self.second = SentencePieceProcessor(model_proto=model)
-        tokens = self.first.get_vocab(with_added_tokens=False)
-        self.first_bytes = [b""] * (self.first.get_vocab_size() + 1)
-        for token, i in tokens.items():
-            self.first_bytes[i] = _byte_level_bytes(token)
+        self.first_bytes = sorted(ranks, key=ranks.get)
         self.second_bytes = [_piece_bytes(self.second, i) for i in range(self.second.vocab_size())]
         self.sizes = [np.array(list(map(len, table)), np.int64) for table in (self.first_bytes, self.second_bytes)]
-        self.by_word = not any(re.search(b"[^ ] ", b) for b in self.first_bytes + self.second_bytes)
-        self.forget()
-
-    def forget(self) -> None:
+        # Runs of white space end before the last space in front of a word.
+        self.by_word = not (any(re.search(r"\S ", b.decode(errors="replace")) for b in self.first_bytes)
+                            or any(re.search(b"[^ ] ", b) for b in self.second_bytes))
         self.numbers: dict[str, int] = {}
         self.strings: list[str] = []
         self.measures = np.zeros((0, 5), np.int64)           # valid, tokens of each, groups, links
         self.starts = np.zeros(1, np.int64)
         self.pairs, self.links = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def forget(self, kept: int) -> None:
+        """Keep the words met first, which are mostly the frequent ones."""
+        self.numbers = dict(islice(self.numbers.items(), kept))
+        del self.strings[kept:]
+        self.measures, self.starts = self.measures[:kept].copy(), self.starts[:kept + 1].copy()
+        self.pairs, self.links = [x[:self.starts[-1]].copy() for x in (self.pairs, self.links)]
+
     def words(self, text: str) -> list[str]:
         """The parts of a text that can be tokenized one by one, without the space before each."""
         if not self.by_word:
             return [text]
         return _BETWEEN_WORDS.split(text) if _RAGGED.search(text) else text.split(" ")
 
+    def encode_first(self, word: str) -> list[int]:
+        if len(word) < LONG_WORD:
+            return self.first.encode_ordinary(word)
+        if self.patient is None:                             # slower, but takes white space of any length
+            from tokenizers import Tokenizer
+            self.patient = Tokenizer.from_str(self.source)
+            self.patient.encode_special_tokens = True
+        return self.patient.encode(word, add_special_tokens=False).ids
+
     def learn(self, words: list[str]) -> None:
         """Tokenize and align new words, all side by side."""
         spaced = [" " + w for w in words]
-        sides = [[e.ids for e in self.first.encode_batch(spaced, add_special_tokens=False)],
-                 self.second.encode(words, num_threads=1)]
+        sides = [list(map(self.encode_first, spaced)), self.second.encode(words, num_threads=1)]
         valid = np.ones(len(words), bool)
-        for i, word in enumerate(spaced):
-            raw = word.encode()
-            if b"".join(map(self.first_bytes.__getitem__, sides[0][i])) != raw \
-                    or b"".join(map(self.second_bytes.__getitem__, sides[1][i])) != raw:
-                valid[i] = False
-                sides[0][i] = sides[1][i] = []
+        tables = [self.first_bytes, self.second_bytes]
+        if any(SPACE in w for w in words) or any(
+                b"".join(map(table.__getitem__, chain.from_iterable(side))) != "".join(spaced).encode()
+                for table, side in zip(tables, sides)):
+            for i, word in enumerate(spaced):
+                if any(b"".join(map(table.__getitem__, side[i])) != word.encode() for table, side in zip(tables, sides)):
+                    valid[i] = False
+                    sides[0][i] = sides[1][i] = []
         counts = [np.fromiter(map(len, side), np.int64, len(words)) for side in sides]
         ids = [np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(sides, counts)]
         ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids)]
@@ -147,7 +168,7 @@ class WordAligner:
         """Measures and distinct linked id pairs of each text; all zero or empty
         if the tokens do not spell the text."""
         if len(self.numbers) > MEMO_WORDS:
-            self.forget()
+            self.forget(MEMO_WORDS // 2)
         words = list(map(self.words, texts))
         new = set(chain.from_iterable(words)) - self.numbers.keys()
         if new:

@@ -16,6 +16,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from routewise.llm.tasks import map_batches
 from routewise.session import fresh_dir
 
 BLOCK_BYTES = 6_000_000
+HEAD_ITEMS = 2_000_000           # most frequent words or phrases that every task holds; the others are joined
+RANK_BITS = 31
 TILE = 1024
 LONGEST = 4                      # words of a phrase, at most
 LEAST = 30                       # occurrences of a phrase, at least
@@ -98,42 +101,83 @@ def word_blocks(texts: DataFrame) -> DataFrame:
     return map_batches(texts, code, "block long, codes binary, lang string, part array<string>, n array<long>")
 
 
-def pair_blocks(blocks: DataFrame, ranks: DataFrame) -> DataFrame:
+def pair_blocks(blocks: DataFrame, items: DataFrame, ranks: DataFrame, head_items: int) -> DataFrame:
     """Blocks of the pairs of neighbouring frequent items.
 
-    `ranks` holds (block, code, rank) for the frequent items of each block; a
-    block's own are at most as many as its places.
+    Every task holds the `head_items` most frequent items.  The ranks of others
+    are joined with the items of each block, of which there are at most as many
+    as the block has places.
     """
-    own = ranks.groupBy("block").agg(F.collect_list("code").alias("code"), F.collect_list("rank").alias("rank"))
+    name = "part" if "part" in ranks.columns else "pair"
+    head = ranks.where(F.col("rank") < head_items).toArrow()
+    if name == "part":
+        known = {lang: (own.column("part").combine_chunks(), own.column("rank").to_numpy())
+                 for lang in head.column("lang").unique().to_pylist()
+                 for own in [head.filter(pa.compute.equal(head.column("lang"), lang))]}
+    else:
+        head = head.sort_by("pair")
+        known = np.append(head.column("pair").to_numpy(), -1), np.append(head.column("rank").to_numpy(), -1)
+    shared = blocks.sparkSession.sparkContext.broadcast(known)
+    others = ranks.where(F.col("rank") >= head_items)
+    if others.isEmpty():
+        blocks = blocks.select("codes", *_identity(name), F.lit(None).cast("array<struct<code:int,rank:long>>").alias("others"))
+    else:
+        own = items.join(others, _identity(name)).groupBy("block").agg(F.collect_list(F.struct("code", "rank")).alias("others"))
+        blocks = blocks.join(own, "block", "left").select("codes", *_identity(name), "others")
+
+    def ranks_of(lang, values):
+        if name == "pair":
+            pairs, rank = shared.value
+            at = np.searchsorted(pairs[:-1], values.to_numpy(zero_copy_only=False))
+            return np.where(pairs[at] == values.to_numpy(zero_copy_only=False), rank[at], -1)
+        words, rank = shared.value.get(lang, (pa.array([], pa.string()), np.zeros(0, np.int64)))
+        at = pa.compute.index_in(values, value_set=words).fill_null(len(words))
+        return np.append(rank, -1)[np.asarray(at)]
 
     def pair(batch):
-        for codes, code, rank in zip(*[batch.column(c) for c in ("codes", "code", "rank")]):
-            sequence = np.frombuffer(codes.as_py(), np.int32)
-            code, rank = np.asarray(code.values), np.asarray(rank.values)
-            order = np.argsort(rank)
-            local = np.full(max(int(sequence.max(initial=-1)), int(code.max(initial=-1))) + 2, -1)
-            local[code[order]] = np.arange(len(code))           # the block's own ranks, without gaps
-            sequence = local[sequence]
+        langs = batch.column("lang").to_pylist() if name == "part" else [None] * len(batch.column("codes"))
+        for lang, codes, values, more in zip(langs, *[batch.column(c) for c in ("codes", name, "others")]):
+            rank = ranks_of(lang, values.values)
+            if more.is_valid:
+                rank[np.asarray(more.values.field("code"))] = np.asarray(more.values.field("rank"))
+            found = np.flatnonzero(rank >= 0)
+            found = found[np.argsort(rank[found])]
+            local = np.full(len(rank) + 1, -1)                  # the block's own ranks, without gaps
+            local[found] = np.arange(len(found))
+            sequence = local[np.frombuffer(codes.as_py(), np.int32)]
             both = (sequence[:-1] >= 0) & (sequence[1:] >= 0)
-            left, right, counts, place = count_pairs(sequence[:-1][both], sequence[1:][both], len(code))
+            left, right, counts, place = count_pairs(sequence[:-1][both], sequence[1:][both], len(found))
             pairs = np.full(len(both), -1)
             pairs[both] = place
             kept = both.copy()                                  # one break does for several
             kept[1:] |= both[:-1]
             if len(counts):
-                rank = rank[order]
+                rank = rank[found]
                 yield {"block": pa.array([uuid.uuid4().int >> 65]), "codes": _ints(pairs[kept]),
-                       "left": _one_list(rank[left]), "right": _one_list(rank[right]), "n": _one_list(counts)}
+                       "pair": _one_list(rank[left] << RANK_BITS | rank[right]), "n": _one_list(counts)}
 
-    return map_batches(blocks.select("block", "codes").join(own, "block").select("codes", "code", "rank"), pair,
-                       "block long, codes binary, left array<long>, right array<long>, n array<long>")
+    return map_batches(blocks, pair, "block long, codes binary, pair array<long>, n array<long>")
 
 
-def _items(blocks: DataFrame, names: list[str]) -> DataFrame:
+def _identity(name: str) -> list[str]:
+    return ["lang", "part"] if name == "part" else ["pair"]
+
+
+def _items(blocks: DataFrame, name: str) -> DataFrame:
     """One row for each distinct item of each block."""
-    lists = [c for c in (*names, "n") if c != "lang"]
-    items = blocks.select("block", *[c for c in names if c == "lang"], F.posexplode(F.arrays_zip(*lists)).alias("code", "item"))
-    return items.select("block", "code", *[c if c == "lang" else F.col(f"item.{c}").alias(c) for c in (*names, "n")])
+    items = blocks.select("block", *_identity(name)[:-1], F.posexplode(F.arrays_zip(name, "n")).alias("code", "item"))
+    return items.select("block", "code", *_identity(name)[:-1], f"item.{name}", "item.n")
+
+
+def with_ranks(placed: DataFrame) -> DataFrame:
+    """Ranks from 0 for a stored table whose column `at` is monotonically_increasing_id() of a sorted one."""
+    sizes = {r[0]: r[1] for r in placed.groupBy(F.shiftright("at", 33)).count().collect()}
+    before, total = [F.lit(-1), F.lit(0)], 0
+    for part in sorted(sizes):
+        before += [F.lit(part), F.lit(total)]
+        total += sizes[part]
+    inside = F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn("rank", F.element_at(F.create_map(*[x.cast("long") for x in before]), F.shiftright("at", 33)) + inside).drop("at")
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -143,7 +187,7 @@ def _score(a: Column, left: Column, right: Column) -> Column:
 
 
 def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST,
-                 top: int = TOP, covered: int = COVERED) -> DataFrame:
+                 top: int = TOP, covered: int = COVERED, head_items: int = HEAD_ITEMS) -> DataFrame:
     """The phrases of two to four words of each language that go together best.
 
     Words are separated by spaces and tabs, and A-Z count as a-z; phrases stop
@@ -167,19 +211,17 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     words_of = None
     levels = []
     for size in range(1, LONGEST + 1):
-        names = ["lang", "part"] if size == 1 else ["left", "right"]
-        items = _items(blocks, names)
-        totals = items.groupBy(*names).agg(F.sum("n").alias("a"))
+        name = "part" if size == 1 else "pair"
+        items = _items(blocks, name)
+        totals = items.groupBy(*_identity(name)).agg(F.sum("n").alias("a"))
         if size == 1:
             totals = stored(totals, "words")
             words_of = totals.groupBy("lang").agg(F.sum("a").alias("n"))
-        # The id grows with the place in the order, so it stands for the rank.
-        ranked = stored(totals.where(F.col("a") >= least).orderBy(F.desc("a"), *names)
-                        .withColumn("rank", F.monotonically_increasing_id()), f"ranks_{size}")
+        order = totals.where(F.col("a") >= least).orderBy(F.desc("a"), *_identity(name))
+        ranked = with_ranks(stored(order.withColumn("at", F.monotonically_increasing_id()), f"ranks_{size}"))
         levels.append(stored(_described(ranked, levels[-1] if levels else None), f"phrases_{size}"))
         if size < LONGEST:
-            ranks = items.join(ranked.select(*names, "rank"), names).select("block", "code", "rank")
-            blocks = stored(pair_blocks(blocks, ranks), f"blocks_{size + 1}")
+            blocks = stored(pair_blocks(blocks, items, ranked.select(*_identity(name), "rank"), head_items), f"blocks_{size + 1}")
     found = None
     for i, phrases in enumerate(levels[1:], 1):
         if i + 1 < len(levels):
@@ -208,7 +250,8 @@ def _described(ranked: DataFrame, shorter: DataFrame | None) -> DataFrame:
         return ranked.select("rank", "lang", F.array("part").alias("words"), "a", own.alias("heads"), own.alias("tails"))
     first = shorter.select(F.col("rank").alias("left"), "lang", F.col("words").alias("begin"), "heads")
     last = shorter.select(F.col("rank").alias("right"), F.slice("words", -1, 1).alias("end"), "tails")
-    return ranked.join(first, "left").join(last, "right").select(
+    parts = ranked.select("rank", "a", F.shiftright("pair", RANK_BITS).alias("left"), F.col("pair").bitwiseAND(F.lit((1 << RANK_BITS) - 1)).alias("right"))
+    return parts.join(first, "left").join(last, "right").select(
         "rank", "left", "right", "lang", F.concat("begin", "end").alias("words"), "a",
         F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails"))
 

@@ -16,7 +16,7 @@ tokenizers = pytest.importorskip("tokenizers")
 TEXTS = [None, "", " ", "  ", "a", " a", "a ", "two  spaces", "two   spaces and one", "line\n next", "line \nnext\n\n  x",
          "tab\t tab", "<|endoftext|> </s> <0x41>", "a ▁ mark", "日本語 のテキスト 👩‍👧", "\x00 zero \x1c x", "=" * 3000,
          "don't stop 's 1234567", "  hard space  x", "copy of this", "copy of this", "copy of this",
-         "straße Ñandú 'll café"]
+         "straße Ñandú 'll café", " " * 300_000 + "x", "a" * 50_000]
 
 
 def paths():

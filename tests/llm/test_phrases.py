@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from routewise.llm import phrases
 
@@ -39,7 +40,8 @@ def mined(df, **options):
     return {(r["lang"], r["rank"]): tuple(r)[2:] for r in phrases.mine_phrases(df, **options).collect()}
 
 
-def test_equals_plain_counts(spark):
+@pytest.mark.parametrize("head_items", [phrases.HEAD_ITEMS, 25])
+def test_equals_plain_counts(spark, head_items):
     rng = random.Random(8)
     words = ["the", "The", "of", "new", "York", "city", "Éa", "ÉA", "x", "a-b", "o'k", "\x1c", "hard space"] + [f"w{i}" for i in range(30)]
     weights = [1 / (i + 1) for i in range(len(words))]
@@ -49,7 +51,7 @@ def test_equals_plain_counts(spark):
     # Made-up odd rows: no text, no words, copies, and no language but its stand-in.
     rows += [(None, "en"), ("", "de"), (" .. ", None), ("new york new york", "und")] + [("of the city of the city", "en")] * 40
     df = spark.createDataFrame([(t, lang, 1, 2) for t, lang in rows], "text string, lang string, n long, rank long")
-    assert mined(df, least=4, top=60) == plain_phrases(rows, 4, 60)
+    assert mined(df, least=4, top=60, head_items=head_items) == plain_phrases(rows, 4, 60)
 
 
 def test_tables_without_phrases(spark):
