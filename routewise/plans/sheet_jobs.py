@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from routewise.functions.time import minute_floor
 from routewise.operators import routing as RO
@@ -11,42 +12,50 @@ from routewise.operators.dims import collect_small
 from routewise.session import data_work_dir
 from routewise.sources import sheets as SH
 from routewise.sources import store, tables
+from routewise.sources.tables import HISTORY_SCHEMA
 
 ATTEMPT_OUT = ["file_name", "line_no", "tmsp", "country", "amount", "success", "psp", "secured_3d", "card"]
+INGEST = "ingest"
+REGISTRY_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("file_no", T.LongType()),
+                                T.StructField(INGEST, T.LongType())])
+_TYPES = {f.name: f for f in HISTORY_SCHEMA.fields}
+ATTEMPT_SCHEMA = T.StructType([_TYPES["row_id"], T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                               *[_TYPES[c] for c in ATTEMPT_OUT[2:]]])
 
 
 def ingest_sheet_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Parse sheet lines into typed attempts with stable row ids.
 
-    The store holds three tables: ``registry`` (file_name, file_no),
-    ``attempts`` (good rows with row_id, partitioned by file number) and
-    ``quarantine`` (blank and bad lines with the reason).  A file already in
-    the registry is not ingested again, so a rerun changes nothing.
+    The store holds three tables, committed ingest by ingest: ``registry``
+    (file_name, file_no), ``attempts`` (good rows with row_id) and
+    ``quarantine`` (blank and bad lines with the reason).  The files of an ingest
+    are registered before any of their rows is written, so a run that stopped
+    is finished by the next one under the same numbers, whatever files have come
+    since.  A file is ingested once; it must stay in place until then.
     Returns the good rows of the files in ``data_dir``.
     """
     base = store_dir or data_work_dir(spark, data_dir, "sheet_ingest")
     lines = tables.sheet_lines(spark, data_dir)
-    reg_path = f"{base}/registry"
-    has_registry = any(n.endswith(".parquet") for n in store.list_children(spark, reg_path))
-    registry = spark.read.parquet(reg_path) if has_registry else None
-    new_files = SH.extend_registry(registry, lines).cache()
-    if new_files.limit(1).count() > 0:
-        fresh = lines.join(new_files.select("file_name"), "file_name", "left_semi")
-        classified = SH.classify_lines(fresh).cache()
-        good = SH.with_row_ids(classified.where(F.col("status") == "good"), new_files)
-        (good.select("row_id", *ATTEMPT_OUT, F.shiftright("row_id", SH.ROW_ID_LINE_BITS).alias("file_no"))
-         .write.mode("append").partitionBy("file_no").parquet(f"{base}/attempts"))
-        (classified.where(F.col("status").isin("blank", "bad"))
-         .select("file_name", "line_no", "line", "reason").write.mode("append").parquet(f"{base}/quarantine"))
-        # The registry is written last: a stop before this point re-ingests
-        # the same files under the same numbers, hence the same row ids.
-        new_files.write.mode("append").parquet(reg_path)
-        classified.unpersist()
-    new_files.unpersist()
-    stored = spark.read.parquet(f"{base}/attempts")
-    files = lines.select("file_name").distinct()
-    # Rows that an interrupted run had written already are there twice.
-    return stored.join(files, "file_name", "left_semi").dropDuplicates(["row_id"]).select(*ATTEMPT_OUT)
+    registry, attempts, quarantine = (f"{base}/{name}" for name in ("registry", "attempts", "quarantine"))
+    ingests = store.committed_steps(spark, registry)
+    new_files = SH.extend_registry(store.read_steps(spark, registry, INGEST, REGISTRY_SCHEMA), lines)
+    if not new_files.isEmpty():
+        number = max(ingests, default=-1) + 1
+        store.write_steps(new_files.withColumn(INGEST, F.lit(number).cast("long")), registry, INGEST, [number], folders=False)
+        ingests = store.committed_steps(spark, registry)
+    for table in (quarantine, attempts):
+        pending = sorted(ingests.keys() - store.committed_steps(spark, table).keys())
+        if pending:
+            files = store.read_steps(spark, registry, INGEST, REGISTRY_SCHEMA, steps=set(pending))
+            classified = SH.classify_lines(lines.join(files.select("file_name"), "file_name", "left_semi"))
+            if table == attempts:
+                rows = SH.with_row_ids(classified.where(F.col("status") == "good"), files).select("row_id", *ATTEMPT_OUT, INGEST)
+            else:
+                rows = (classified.where(F.col("status").isin("blank", "bad")).join(files, "file_name")
+                        .select("file_name", "line_no", "line", "reason", INGEST))
+            store.write_steps(rows, table, INGEST, pending, folders=False)
+    stored = store.read_steps(spark, attempts, INGEST, ATTEMPT_SCHEMA)
+    return stored.join(lines.select("file_name").distinct(), "file_name", "left_semi").select(*ATTEMPT_OUT)
 
 
 def sheet_routing_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

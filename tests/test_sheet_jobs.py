@@ -1,10 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from routewise.plans import sheet_jobs as J
 from routewise.session import fresh_dir
+from routewise.sources import store
 from tests.oracle import assert_same, duck
 
+QUARANTINE = T.StructType([T.StructField(c, t()) for c, t in (
+    ("file_name", T.StringType), ("line_no", T.LongType), ("line", T.StringType), ("reason", T.StringType))])
+
 
 def test_ingest_matches_sql_and_is_idempotent(spark, data_dir):
     where = fresh_dir(spark, "test_ingest")
@@ -53,12 +58,32 @@ def test_oversized_amount_is_quarantined(spark):
     assert {r.line_no: r.reason for r in rows}[2] == "bad_amount"
 
 
-def test_rows_of_an_interrupted_ingest_count_once(spark, data_dir, tmp_path):
-    from routewise.plans.sheet_jobs import ingest_sheet_lines
-    first = ingest_sheet_lines(spark, data_dir, store_dir=f"{tmp_path}/store").count()
-    stored = spark.read.parquet(f"{tmp_path}/store/attempts")
-    stored.limit(50).write.mode("append").partitionBy("file_no").parquet(f"{tmp_path}/store/attempts")
-    assert ingest_sheet_lines(spark, data_dir, store_dir=f"{tmp_path}/store").count() == first
+@pytest.mark.parametrize("stop_at", [2, 3, 4, 5, 6])
+def test_interrupted_ingest_goes_on_as_if_it_had_not_stopped(spark, data_dir, tmp_path, monkeypatch, stop_at):
+    """A run stops before one of its writes; files with earlier names have come by the next run."""
+    from pyspark.sql import DataFrameWriter
+    lines = spark.read.parquet(f"{data_dir}/sheet_lines.parquet")
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    lines.where(F.col("file_name").isin(names[1::2])).write.parquet(f"{tmp_path}/first/sheet_lines.parquet")
+    write, calls = DataFrameWriter.parquet, []
+
+    def stopping(writer, *args, **options):
+        calls.append(args)
+        if len(calls) == stop_at:
+            raise KeyboardInterrupt
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        J.ingest_sheet_lines(spark, f"{tmp_path}/first", store_dir=f"{tmp_path}/store")
+    monkeypatch.undo()
+    again = J.ingest_sheet_lines(spark, data_dir, store_dir=f"{tmp_path}/store")
+    assert_same(again, duck(data_dir), J.INGESTED_ATTEMPTS_SQL)
+    J.ingest_sheet_lines(spark, data_dir, store_dir=f"{tmp_path}/fresh")
+    held = [store.read_steps(spark, f"{tmp_path}/{s}/quarantine", J.INGEST, QUARANTINE) for s in ("store", "fresh")]
+    assert held[0].exceptAll(held[1]).count() == held[1].exceptAll(held[0]).count() == 0
+    ids = store.read_steps(spark, f"{tmp_path}/store/attempts", J.INGEST, J.ATTEMPT_SCHEMA).select("row_id")
+    assert ids.count() == ids.distinct().count() == again.count()
 
 
 def test_routed_sheet_purchases_cover_every_good_line(spark, data_dir):
