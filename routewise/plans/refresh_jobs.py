@@ -21,7 +21,7 @@ from routewise.operators import sampling as S
 from routewise.plans.history_jobs import RefreshLog
 from routewise.plans.kernel_jobs import fit_kernel_models, kernel_rows, score_saved
 from routewise.plans.model_jobs import trainable
-from routewise.session import data_work_dir
+from routewise.session import data_work_dir, ensure_checkpoint_dir
 from routewise.sources import history as H
 from routewise.sources import store, tables
 
@@ -100,7 +100,7 @@ class ModelLedger:
             scored.unpersist()
 
     def _score(self, model: int, batches: list[int]) -> DataFrame:
-        rows = H.read_history(self.spark, self.log.history).where(F.col("batch_id").isin(batches))
+        rows = H.read_history(self.spark, self.log.history, batches=set(batches))
         params = json.loads(self.spark.read.parquet(self._saved("models", model)).first()["params"])
         return score_saved(kernel_rows(rows, self.fees, ("batch_id",)), params, ("row_id", "psp", "success", "batch_id"))
 
@@ -130,7 +130,8 @@ class ModelLedger:
 
     def _refit(self, o: Outcome) -> DataFrame | None:
         """Fit on the history up to the batch; save the models and their snapshot."""
-        rows = kernel_rows(H.read_history(self.spark, self.log.history).where(F.col("batch_id") <= o.batch), self.fees)
+        ensure_checkpoint_dir(self.spark)
+        rows = kernel_rows(H.read_history(self.spark, self.log.history).where(F.col("batch_id") <= o.batch), self.fees).checkpoint()
         providers, _ = trainable(rows, self.fees)
         if not providers:                                       # the attempts wait for more of their kind
             o.action = "evaluated" if o.model is not None else "no model"

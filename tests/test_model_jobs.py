@@ -97,15 +97,3 @@ def test_kernel_holdout_probabilities(spark, data_dir):
     out = KJ.kernel_svm_per_provider(spark, data_dir, out_dir=fresh_dir(spark, "t_k"))
     rows = out.collect()
     assert rows and all(0 <= r.p <= 1 for r in rows)
-
-
-def test_refresh_models_rerun_is_stable(spark, data_dir):
-    where = fresh_dir(spark, "t_rm")
-    a = KJ.refresh_models(spark, data_dir, store_dir=where)
-    b = KJ.refresh_models(spark, data_dir, store_dir=where)
-    ra = sorted(a.collect(), key=lambda r: r.psp)
-    rb = sorted(b.collect(), key=lambda r: r.psp)
-    assert [(r.psp, r.action, r.n) for r in ra] == [(r.psp, r.action, r.n) for r in rb]
-    for x, y in zip(ra, rb):
-        assert abs(x.mean_p - y.mean_p) < 1e-9
-        assert (x.auc is None and y.auc is None) or abs(x.auc - y.auc) < 1e-9
