@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import uuid
@@ -54,10 +55,20 @@ def map_batches(df: DataFrame, function: Callable[[pa.Table], Iterator[dict]], s
             for columns in function(batch):
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f]) if not isinstance(columns[f], pa.Array)
                                                   else columns[f] for f in fields], names=fields)
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: a worker waits for its next task, and
+    another stage may need the room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)       # where the C library has it
+    if trim:
+        trim(0)
+
+
 def _top_level(schema: str) -> list[str]:
     """Split a schema string at the commas outside brackets."""
     parts, depth = [""], 0
