@@ -46,3 +46,10 @@ def test_auc_is_rank_invariant_and_partition_free(spark, data_dir):
     assert a.keys() == b.keys()
     for k in a:
         assert abs(a[k] - b[k]) < 1e-12
+
+
+def test_confusion_without_scores_counts_nothing(spark, data_dir, tmp_path):
+    for name in ("payment_attempts", "provider_scores"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = J.confusion_metrics(spark, str(tmp_path)).collect()
+    assert [tuple(r)[:6] for r in rows] == [("ALL", 0, 0, 0, 0, 0)]
