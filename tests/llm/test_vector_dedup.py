@@ -59,5 +59,31 @@ def test_links_are_those_of_all_pairs(spark, monkeypatch, block):
     assert all((out[i].n_links, out[i].component_id) == (0, i) for i in out if i >= 5000)
 
 
+def dense_topic(n, pairs, seed=5, width=64):
+    """Vectors with a mutual cosine of about 0.8; the last ones have 0.955 with one of the first."""
+    rng = np.random.default_rng(seed)
+
+    def aside(count):
+        x = rng.normal(size=(count, width)) * (np.arange(width) > 0)
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+    x, turn = aside(n), aside(pairs)
+    near = x[:pairs]
+    turn -= (turn * near).sum(1, keepdims=True) * near
+    turn /= np.linalg.norm(turn, axis=1, keepdims=True)
+    share = (0.955 - 0.8) / 0.2
+    x = np.concatenate([x, share * near + np.sqrt(1 - share**2) * turn])
+    return np.sqrt(0.8) * np.eye(width)[0] + np.sqrt(0.2) * x
+
+
+def test_dense_topic_keeps_its_links(spark):
+    """Single pairs in a crowded topic are found, also next to 600 equal vectors."""
+    x = np.concatenate([dense_topic(6000, 200), dense_topic(6000, 200)[:1].repeat(600, 0)])
+    out = {r.vec_id: r for r in vector_dedup.link_vectors(
+        spark.createDataFrame([(i, v.tolist(), None) for i, v in enumerate(x)], ROWS)).collect()}
+    assert sum(out[6000 + i].component_id == i for i in range(200)) >= 198
+    assert out[0].n_links == out[6500].n_links == 601 and out[6000].n_links == 601
+    assert sum(not r.kept for r in out.values()) <= 800 + 5
+
+
 def test_empty_table(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], ROWS)).count() == 0
