@@ -3,44 +3,56 @@ holds a whole group.
 
 A window ``partitionBy(group).orderBy(x)`` sends every row of a group to
 one task; with four providers that is four tasks for all the data.  Here
-the order column is cut into monotone buckets, bucket totals (a small
-table) give each bucket's offset, and the running sum is finished inside
-buckets only.
+the order column is cut into ranges of about equally many rows, whose borders
+come from a quantile sketch, so clustered values are cut as finely as spread
+ones.  Range totals (a small table) give each range's offset, and the running
+sum is finished inside ranges only.
 """
 
 from __future__ import annotations
 
-import math
-
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewise.operators.dims import broadcast_if_small
+from routewise.session import ensure_checkpoint_dir
 
-BUCKETS = 1 << 16
+RANGE_ROWS = 100_000
+MAX_RANGES = 10_000              # beyond RANGE_ROWS times as many rows, ranges grow instead
 
 
-def monotone_bucket(col: str, descending: bool = False, buckets: int = BUCKETS) -> F.Column:
-    """Bucket number that never decreases as the value grows (or shrinks,
-    when ``descending``).  ``atan`` maps any double into a bounded range
-    while keeping order."""
-    x = F.col(col).cast("double")
-    if descending:
-        x = -x
-    scaled = (F.atan(x) / F.lit(math.pi) + F.lit(0.5)) * F.lit(float(buckets))
-    return F.least(F.floor(scaled), F.lit(buckets - 1)).cast("int")
+def with_range(df: DataFrame, order_col: str, range_col: str, range_rows: int | None = None) -> DataFrame:
+    """Add a range number that never decreases as ``order_col`` grows.
+
+    Ranges hold about ``range_rows`` rows each; only equal values are never
+    cut apart.  ``df`` is read twice, so it should be stored.
+    """
+    ranges = min(df.count() // (range_rows or RANGE_ROWS) + 1, MAX_RANGES)
+    borders = []
+    if ranges > 1:
+        borders = df.select(F.col(order_col).cast("double").alias("x")).approxQuantile(
+            "x", [i / ranges for i in range(1, ranges)], 1 / (4 * ranges))
+    if not borders:
+        return df.withColumn(range_col, F.lit(0.0))
+    splits = [-float("inf"), *sorted(set(borders) - {float("inf"), -float("inf")}), float("inf")]
+    return Bucketizer(splits=splits, inputCol=order_col, outputCol=range_col, handleInvalid="keep").transform(df)
 
 
 def running_sums(df: DataFrame, groups: list[str], order_col: str, value_cols: list[str],
-                 descending: bool = False, prefix: str = "cum_", bucket: F.Column | None = None) -> DataFrame:
+                 descending: bool = False, prefix: str = "cum_") -> DataFrame:
     """Add inclusive running sums ``cum_<v>`` of ``value_cols`` per group,
     in ascending (or descending) order of ``order_col``.
 
     ``df`` must have one row per (group, order value), e.g. after a
-    group-by on the score, so that ties are already merged.
+    group-by on the score, so that ties are already merged.  It is computed
+    once and checkpointed.
     """
-    b = "_bucket"
-    x = df.withColumn(b, bucket if bucket is not None else monotone_bucket(order_col, descending))
+    b = "_range"
+    ensure_checkpoint_dir(df.sparkSession)
+    x = with_range(df.checkpoint(), order_col, b)
+    if descending:
+        x = x.withColumn(b, -F.col(b))
     totals = x.groupBy(*groups, b).agg(*[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
     wg = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy(b) \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -54,16 +66,7 @@ def running_sums(df: DataFrame, groups: list[str], order_col: str, value_cols: l
     return x.drop(b, *[f"_off_{v}" for v in value_cols])
 
 
-def id_ranks(df: DataFrame, id_col: str = "row_id", rank_col: str = "rank", buckets: int = BUCKETS) -> DataFrame:
-    """1-based rank of each row by a unique integer id, without a global window.
-
-    Ids are cut into equal-width ranges between the smallest and largest id
-    (two numbers fetched first), which keeps the bucket order monotone.
-    """
-    lo, hi = df.agg(F.min(id_col), F.max(id_col)).first()
-    if lo is None:
-        return df.withColumn(rank_col, F.lit(None).cast("long"))
-    width = max(1, (int(hi) - int(lo)) // buckets + 1)
-    bucket = F.floor((F.col(id_col) - F.lit(int(lo))) / F.lit(width)).cast("long")
-    r = running_sums(df.withColumn("_one", F.lit(1)), [], id_col, ["_one"], bucket=bucket)
+def id_ranks(df: DataFrame, id_col: str = "row_id", rank_col: str = "rank") -> DataFrame:
+    """1-based rank of each row by a unique integer id, without a global window."""
+    r = running_sums(df.withColumn("_one", F.lit(1)), [], id_col, ["_one"])
     return r.withColumnRenamed("cum__one", rank_col).drop("_one")

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 # Settings a payment-routing job wants on any cluster: adaptive execution
 # re-plans joins and coalesces shuffle partitions at run time, skew-join
 # splitting protects against hot purchase keys (one amount holds about a
-# tenth of all rows).
+# tenth of all rows), and streams keep their state on disk, not in the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
