@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routewise.llm.shingles import text_slices
-from routewise.llm.tasks import map_batches
+from routewise.llm.tasks import give_back_memory, map_batches
 from routewise.session import fresh_dir
 
 BLOCK_BYTES = 6_000_000
 HEAD_ITEMS = 2_000_000           # most frequent words or phrases that every task holds; the others are joined
+GROUP_ROWS = 1_000_000           # in a row group; a block is one by itself, since readers hold a whole group
 RANK_BITS = 31
 TILE = 1024
 LONGEST = 4                      # words of a phrase, at most
@@ -119,11 +120,6 @@ def pair_blocks(blocks: DataFrame, items: DataFrame, ranks: DataFrame, head_item
         known = np.append(head.column("pair").to_numpy(), -1), np.append(head.column("rank").to_numpy(), -1)
     shared = blocks.sparkSession.sparkContext.broadcast(known)
     others = ranks.where(F.col("rank") >= head_items)
-    if others.isEmpty():
-        blocks = blocks.select("codes", *_identity(name), F.lit(None).cast("array<struct<code:int,rank:long>>").alias("others"))
-    else:
-        own = items.join(others, _identity(name)).groupBy("block").agg(F.collect_list(F.struct("code", "rank")).alias("others"))
-        blocks = blocks.join(own, "block", "left").select("codes", *_identity(name), "others")
 
     def ranks_of(lang, values):
         if name == "pair":
@@ -134,12 +130,12 @@ def pair_blocks(blocks: DataFrame, items: DataFrame, ranks: DataFrame, head_item
         at = pa.compute.index_in(values, value_set=words).fill_null(len(words))
         return np.append(rank, -1)[np.asarray(at)]
 
-    def pair(batch):
+    def pair(batch, more=None):
         langs = batch.column("lang").to_pylist() if name == "part" else [None] * len(batch.column("codes"))
-        for lang, codes, values, more in zip(langs, *[batch.column(c) for c in ("codes", name, "others")]):
+        for lang, codes, values in zip(langs, batch.column("codes"), batch.column(name)):
             rank = ranks_of(lang, values.values)
-            if more.is_valid:
-                rank[np.asarray(more.values.field("code"))] = np.asarray(more.values.field("rank"))
+            if more is not None:
+                rank[more.column("code").to_numpy()] = more.column("rank").to_numpy()
             found = np.flatnonzero(rank >= 0)
             found = found[np.argsort(rank[found])]
             local = np.full(len(rank) + 1, -1)                  # the block's own ranks, without gaps
@@ -156,7 +152,20 @@ def pair_blocks(blocks: DataFrame, items: DataFrame, ranks: DataFrame, head_item
                 yield {"block": pa.array([uuid.uuid4().int >> 65]), "codes": _ints(pairs[kept]),
                        "pair": _one_list(rank[left] << RANK_BITS | rank[right]), "n": _one_list(counts)}
 
-    return map_batches(blocks, pair, "block long, codes binary, pair array<long>, n array<long>")
+    schema = "block long, codes binary, pair array<long>, n array<long>"
+    if others.isEmpty():
+        return map_batches(blocks.select("codes", *_identity(name)), pair, schema)
+
+    def pair_one(block, own):
+        tables = [pa.table(columns) for columns in pair(block, own)]
+        give_back_memory()
+        return tables[0] if tables else pa.table({"block": pa.array([], pa.int64()), "codes": pa.array([], pa.binary()),
+                                                  "pair": pa.array([], pa.list_(pa.int64())), "n": pa.array([], pa.list_(pa.int64()))})
+
+    # Sorted by block, the ranks pass one block after another and are never gathered in lists.
+    own = items.join(others, _identity(name)).select(F.col("block").alias("of"), "code", "rank")
+    grouped = blocks.select("block", "codes", *_identity(name)).groupBy("block")
+    return grouped.cogroup(own.groupBy("of")).applyInArrow(pair_one, schema)
 
 
 def _identity(name: str) -> list[str]:
@@ -202,12 +211,12 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     spark = docs.sparkSession
     folder = fresh_dir(spark, "phrases")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+    def stored(df: DataFrame, name: str, group_rows: int = GROUP_ROWS) -> DataFrame:
+        df.write.option("compression", "zstd").option("parquet.block.row.count.limit", group_rows).parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    blocks = stored(word_blocks(texts.where("text <> ''")), "blocks_1")
+    blocks = stored(word_blocks(texts.where("text <> ''")), "blocks_1", 1)
     words_of = None
     levels = []
     for size in range(1, LONGEST + 1):
@@ -221,7 +230,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         ranked = with_ranks(stored(order.withColumn("at", F.monotonically_increasing_id()), f"ranks_{size}"))
         levels.append(stored(_described(ranked, levels[-1] if levels else None), f"phrases_{size}"))
         if size < LONGEST:
-            blocks = stored(pair_blocks(blocks, items, ranked.select(*_identity(name), "rank"), head_items), f"blocks_{size + 1}")
+            blocks = stored(pair_blocks(blocks, items, ranked.select(*_identity(name), "rank"), head_items), f"blocks_{size + 1}", 1)
     found = None
     for i, phrases in enumerate(levels[1:], 1):
         if i + 1 < len(levels):

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from routewise.llm import phrases
@@ -74,3 +75,13 @@ def test_scores_do_not_overflow(spark):
     from pyspark.sql import functions as F
     a = F.lit(9_000_000_000_000_000_000)
     assert spark.range(1).select(phrases._score(a, a, a)).first()[0] == 1_000_000
+
+
+def test_every_block_is_a_row_group_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrases, "fresh_dir", lambda *_: str(tmp_path / "phrases"))
+    rows = [("one two three four five", lang) for lang in ("de", "en", "fr", "it") for _ in range(3)]
+    mined(spark.createDataFrame(rows, "text string, lang string").coalesce(1), least=2, top=5)
+    for size in (1, 2, 3):
+        files = [pq.ParquetFile(f) for f in (tmp_path / "phrases" / f"blocks_{size}").glob("*.parquet")]
+        groups = [f.metadata.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+        assert groups == [1] * 4
