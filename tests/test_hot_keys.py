@@ -93,6 +93,17 @@ def test_replay_summary_with_a_huge_copy_group(spark, tmp_path):
     assert {b: {k: v for k, v in g.items() if k != "batch_id"} for b, g in got.items()} == want
 
 
+def test_replay_summary_compares_only_rows_with_copies(spark, tmp_path):
+    t = dt.datetime(2025, 4, 2, 8, 30)
+    rows = [(i, t, "Germany", Decimal("5.00"), 1, "UK_Card", 1, "Visa", i % 3) for i in range(30)]
+    rows.append(rows[4][:8] + (2,))
+    path = str(tmp_path / "attempts.parquet")
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(path)
+    summary = A.replay_summary(spark.read.parquet(path))
+    assert {r.batch_id: {k: v for k, v in r.asDict().items() if k != "batch_id"} for r in summary.collect()} == _brute_replay(rows)
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 2
+
+
 def test_repeat_flag_follows_file_order(spark, tmp_path):
     t = dt.datetime(2025, 5, 1, 9, 0)
     rows = [(1, None, "Germany", Decimal("3.00"), 1, "UK_Card", 1, "Visa", 1),
