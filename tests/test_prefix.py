@@ -36,3 +36,9 @@ def test_ranks_and_running_sums(spark, monkeypatch):
 def test_no_rows(spark):
     empty = spark.range(0).withColumn("n", F.lit(1))
     assert prefix.running_sums(empty, [], "id", ["n"]).count() == 0
+
+
+def test_values_at_positions_of_several_ranges(spark, monkeypatch):
+    monkeypatch.setattr(prefix, "RANGE_ROWS", 10)
+    ids = spark.range(100).select((F.col("id") * F.col("id")).alias("id")).repartition(3)
+    assert prefix.values_at(ids, "id", [0, 9, 10, 55, 99, 100]) == [0, 81, 100, 3025, 9801]
