@@ -29,3 +29,12 @@ def test_large_days_are_merged_in_parts(spark, data_dir, tmp_path, monkeypatch):
     parts = HJ.upsert_purchases(spark, data_dir, str(tmp_path / "parts"))
     assert parts.count() == whole.count() > 0
     assert parts.exceptAll(whole).isEmpty()
+
+
+def test_delivery_is_stored_without_a_shuffle_of_its_own(spark, data_dir, tmp_path):
+    base = str(tmp_path)
+    H.apply_delivery(spark, tables.attempts(spark, data_dir), base, 0)
+    run = next(tmp_path.glob("run=*"))
+    assert list(run.glob("*.parquet")) and not list(run.glob("delivery=*"))
+    first = tables.attempts(spark, data_dir).select("row_id").distinct()
+    assert H.read_delivery(spark, base, 0).count() == first.count()
