model_version_comparison: compute counts, means and ROC area in one pass

Symptom: comparing model versions shuffled four times as many bytes as it read.
Evidence: attempts and scores were joined twice, once for the ROC area and once for row counts and means: 427 MB shuffled and 24.0 million rows read for 0.10 GB of input, 334 CPU seconds a GB.
Fix: the per-score counts behind the ROC area also carry the number of rows and the sum of their labels, so the other columns follow from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 857 -> 548 s, shuffle 4.45 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.83 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 419 -> 487 MB; at 6 GB of input CPU 3174 -> 1725 s, shuffle 26.97 -> 10.85 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 4.98 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 504 MB; with hot keys, at 1 GB of input CPU 852 -> 543 s, shuffle 4.45 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.83 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 419 -> 487 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routewise.functions.numbers import count_where, ratio_or_zero
+from routewise.functions.numbers import count_where, ratio_or_null, ratio_or_zero
 from routewise.operators.prefix import running_sums
 
 ALL = "ALL"
@@ -37,12 +37,15 @@ def with_rates(conf: DataFrame) -> DataFrame:
 
 
 def score_counts(scored: DataFrame, groups: list[str], label: str = "success", p: str = "p",
-                 weight: str | None = None) -> DataFrame:
+                 weight: str | None = None, totals: bool = False) -> DataFrame:
     """Positives and negatives per (group, distinct score); ``weight`` names
-    the number of rows that one row stands for."""
+    the number of rows that one row stands for.  ``totals`` adds the rows and
+    the sum of their labels, whatever the labels are."""
     n = F.col(weight).cast("long") if weight else F.lit(1)
-    return scored.groupBy(*groups, p).agg(*[
-        F.sum(F.when(F.col(label) == y, n).otherwise(0)).alias(name) for name, y in (("pos", 1), ("neg", 0))])
+    aggs = [F.sum(F.when(F.col(label) == y, n).otherwise(0)).alias(name) for name, y in (("pos", 1), ("neg", 0))]
+    if totals:
+        aggs += [F.sum(n).alias("rows"), F.sum(F.col(label) * n).alias("labels")]
+    return scored.groupBy(*groups, p).agg(*aggs)
 
 
 def add_all_group(counts: DataFrame, group: str, p: str = "p", label: str = ALL) -> DataFrame:
@@ -51,25 +54,33 @@ def add_all_group(counts: DataFrame, group: str, p: str = "p", label: str = ALL)
     return counts.unionByName(overall.withColumn(group, F.lit(label)))
 
 
-def auc_from_counts(counts: DataFrame, groups: list[str], p: str = "p") -> DataFrame:
+def auc_from_counts(counts: DataFrame, groups: list[str], p: str = "p", totals: bool = False) -> DataFrame:
     """Exact ROC area per group from (group, score, pos, neg) rows.
 
     AUC = sum over scores of pos x (negatives scored lower + half the
     negatives with the same score) / (P x N); 0.5 when a class is empty.
+    Counts with ``totals`` also give each group's rows, mean score and
+    observed rate.
     """
     r = running_sums(counts, groups, p, ["neg"])
     below = F.col("cum_neg") - F.col("neg")
     agg = [F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
            F.sum(F.col("pos").cast("double") * (below.cast("double") + F.col("neg") / 2.0)).alias("_u")]
+    if totals:
+        agg += [F.sum("rows").alias("n"), ratio_or_null(F.sum(F.col(p) * F.col("rows")), F.sum("rows")).alias("mean_p"),
+                ratio_or_null(F.sum("labels"), F.sum("rows")).alias("observed_rate")]
     g = r.groupBy(*groups).agg(*agg) if groups else r.agg(*agg)
     pn = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
     return g.select(*groups, F.col("n_pos").cast("long").alias("n_pos"), F.col("n_neg").cast("long").alias("n_neg"),
-                    F.when(pn == 0, F.lit(0.5)).otherwise(F.col("_u") / pn).alias("auc"))
+                    F.when(pn == 0, F.lit(0.5)).otherwise(F.col("_u") / pn).alias("auc"),
+                    *(["n", "mean_p", "observed_rate"] if totals else []))
 
 
 def roc_auc(scored: DataFrame, groups: list[str], label: str = "success", p: str = "p",
-            weight: str | None = None) -> DataFrame:
-    return auc_from_counts(score_counts(scored, groups, label, p, weight), groups, p)
+            weight: str | None = None, totals: bool = False) -> DataFrame:
+    """Exact ROC area per group; with ``totals`` also its rows, mean score and
+    observed rate, from the same pass over ``scored``."""
+    return auc_from_counts(score_counts(scored, groups, label, p, weight, totals), groups, p, totals)
 
 
 def holdout_quality(scored: DataFrame, groups: list[str]) -> DataFrame:

@@ -53,3 +53,20 @@ def test_confusion_without_scores_counts_nothing(spark, data_dir, tmp_path):
         spark.read.parquet(f"{data_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     rows = J.confusion_metrics(spark, str(tmp_path)).collect()
     assert [tuple(r)[:6] for r in rows] == [("ALL", 0, 0, 0, 0, 0)]
+
+
+def test_model_versions_are_compared_in_one_pass(spark, data_dir):
+    # What is left to do starts from the stored score counts, not from the attempts again.
+    files = J.model_version_comparison(spark, data_dir).inputFiles()
+    assert files and not any("payment_attempts" in f or "provider_scores" in f for f in files)
+
+
+def test_roc_totals_count_every_label(spark):
+    from pyspark.sql import functions as F
+    from routewise.operators import metrics as M
+    rows = [("a", 0, 0.2), ("a", 1, 0.2), ("a", 2, 0.7), ("a", 1, 0.9), ("b", 2, 0.25), ("b", 2, float("nan")), (None, 1, 0.5)]
+    df = spark.createDataFrame(rows, "psp string, success int, p double")
+    plain = df.where("psp is not null").groupBy("psp").agg(F.count("*"), F.avg("p"), F.avg("success")).collect()
+    got = M.roc_auc(df, ["psp"], totals=True)
+    assert {str(tuple(r)) for r in plain} == {str(tuple(r)) for r in got.select("psp", "n", "mean_p", "observed_rate").collect()}
+    assert {r.psp: r.auc for r in got.collect()} == {"a": 0.75, "b": 0.5}
