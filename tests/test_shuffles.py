@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from routewise.operators import incremental as INC
 from routewise.operators import sampling as S
 from routewise.plans import history_jobs as HJ
+from routewise.plans import score_jobs as SJ
 from routewise.sources import history as H
 from routewise.sources import tables
 
@@ -51,3 +52,22 @@ def test_split_moves_no_rows(spark):
                                                 F.count_if("is_test").alias("n"))
     # 30% of 1,667, 1,667 and 1,666 rows, each rounded up.
     assert last.where("last = n").count() == 6 and last.agg(F.sum("n")).first()[0] == 501 + 501 + 500
+
+
+def test_attempts_meet_their_scores_where_they_are_dealt(spark, data_dir):
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffles(SJ.scored_rows(spark, data_dir, keep_version=True)) == 2     # one of the attempts, one of the scores
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+
+
+def test_only_the_score_of_the_own_provider_counts(spark, tmp_path):
+    spark.createDataFrame([(1, "a", 1, 0), (1, "b", 0, 1), (2, "b", None, 0), (3, None, 1, 0), (4, "a", 0, 0), (5, "a", 0, 0)],
+                          "row_id long, psp string, success int, batch_id long").write.parquet(f"{tmp_path}/payment_attempts.parquet")
+    spark.createDataFrame([(1, "a", 0.5), (1, "a", 0.5), (1, "b", 0.9), (2, "b", 0.1), (3, None, 0.2), (3, "a", 0.3), (4, "a", None),
+                           (4, "b", 0.4), (5, "a", 0.0), (6, "a", 0.6), (None, "a", 0.7)],
+                          "row_id long, psp string, p double").write.parquet(f"{tmp_path}/provider_scores.parquet")
+    got = SJ.scored_rows(spark, str(tmp_path)).select("row_id", "psp", "success", "p").collect()
+    assert sorted(map(tuple, got)) == [(1, "a", 1, 0.5), (1, "a", 1, 0.5), (5, "a", 0, 0.0)]
