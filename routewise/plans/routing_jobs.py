route_spot_check: pick the payment before looking for its first delivery

Symptom: scoring one payment shuffled and sorted every attempt, all columns included.
Evidence: the join with the picked row stood above the search for first deliveries: 114 of 293 MB shuffled, and 34 of about 50 task seconds, went into attempts that were then dropped (4.3 million attempts, 0.05 GB).
Fix: the attempts are joined to the picked row first, which is one row whatever the table's size, so only its copies are moved and scored.
Effect: at 1 GB of input CPU 1181 -> 505 s, shuffle 3.06 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5847 -> 1822 s, shuffle 18.50 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1174 -> 508 s, shuffle 3.06 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -301,12 +301,16 @@ FROM routing_requests r JOIN choice_p c USING (request_id) GROUP BY r.country, c
 def route_spot_check(spark: SparkSession, data_dir: str, grain: str = "purchase",
                      position: int | None = None) -> DataFrame:
     """Score the spot-check payment under every provider's model and name
-    the chosen provider, with each provider's percent."""
+    the chosen provider, with each provider's percent.
+
+    The payment is one row, whatever the size of the table, so its copies are
+    picked from the attempts before the first delivery is looked for.
+    """
     from routewise.plans.purchase_jobs import row_at_position
     models, fee_rows = _models_and_fees(spark, data_dir)
     pick = row_at_position(spark, data_dir, grain, position).select("row_id")
-    a = drop_nulls(first_deliveries(tables.attempts(spark, data_dir)), "tmsp", "amount")
-    x = a.join(pick, "row_id")
+    copies = tables.attempts(spark, data_dir).join(F.broadcast(pick), "row_id")
+    x = drop_nulls(first_deliveries(copies), "tmsp", "amount")
     x = x.withColumn("scores", RO.score_array(models, RO.attempt_inputs()))
     x = x.withColumn("candidates", RO.with_priorities(F.col("scores"), fee_rows))
     chosen_psp, _ = R.route(F.col("candidates"))

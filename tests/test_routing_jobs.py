@@ -72,6 +72,25 @@ def test_spot_check_picks_one_provider(spark, data_dir):
     assert J.route_spot_check(spark, data_dir, "attempt", 10 ** 9).count() == 0
 
 
+def test_spot_check_looks_at_the_copies_of_one_payment(spark, data_dir):
+    plan = J.route_spot_check(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Window [") < plan.index("BroadcastHashJoin")      # the payment is picked below its window
+
+
+def test_spot_check_scores_the_first_delivery(spark, data_dir, tmp_path):
+    for name in ("psp_fees", "score_weights"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    attempt = (spark.read.parquet(f"{data_dir}/payment_attempts.parquet").drop("row_id", "batch_id", "amount")
+               .where("tmsp is not null and country is not null and success is not null").limit(1))
+    copies = [(1, 1, 10), (1, 1, 10), (1, 2, 500), (2, 1, None), (2, 2, 20), (3, 1, 500)]
+    ids = spark.createDataFrame(copies, "row_id long, batch_id long, amount long").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    ids.crossJoin(attempt).write.parquet(f"{tmp_path}/payment_attempts.parquet")
+    first, empty, other = ([r.p for r in J.route_spot_check(spark, str(tmp_path), "attempt", i).orderBy("psp").collect()] for i in range(3))
+    assert len(first) == len(other) == 4 and first != other and empty == []
+    # Of the purchases over 10 and 500, the first in order of their text.
+    assert [r.p for r in J.route_spot_check(spark, str(tmp_path), "purchase", 0).orderBy("psp").collect()] == first
+
+
 def test_sweep_agrees_with_routing_at_default_tolerance(spark, data_dir):
     sweep = {r.tolerance: r for r in J.routing_tolerance_sweep(spark, data_dir).collect()}
     summary = J.routing_summary(spark, data_dir).collect()
